@@ -108,7 +108,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 # ---------------------------------------------------------------------------
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -116,12 +116,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
@@ -132,7 +132,7 @@ def new_version_path(target: str) -> str:
 
 def latest_version_path(spark: SparkSession, target: str) -> str:
     """The newest version folder under ``target`` that finished writing."""
-    fs, hpath = _hadoop_fs(spark, target)
+    fs, hpath = hadoop_fs(spark, target)
     jvm = spark.sparkContext._jvm
     names = []
     if fs.exists(hpath):

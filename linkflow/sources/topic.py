@@ -25,6 +25,7 @@ def write_topic(
     fmt: str = "parquet",
     topic: str = "vehicle_positions",
     options: dict[str, str] | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Send each row's ``value`` as one unkeyed record and wait for the write to commit.
 
@@ -36,7 +37,7 @@ def write_topic(
     if cols:
         records = records.repartitionByRange(*cols).sortWithinPartitions(*cols)
     records = records.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-    writer = records.write.options(**(options or {}))
+    writer = records.write.mode(mode).options(**(options or {}))
     if fmt == "kafka":
         writer.format("kafka").option("topic", topic).save()
     else:
