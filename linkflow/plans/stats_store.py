@@ -27,6 +27,7 @@ from linkflow.sources.tables import (
     new_version_path,
     road_links,
     sized_broadcast,
+    table_path,
 )
 
 # Example range of the original range query: 1 January to 28 June 2024, both inclusive.
@@ -41,6 +42,13 @@ def _docs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return link_stat_docs(spark, sf_dir)
 
 
+def _checked_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored rows, after checking the stored schema has what the report needs."""
+    use_utc(spark)
+    require_columns(spark.read.parquet(table_path(sf_dir, "link_stat_docs")))
+    return link_stat_docs(spark, sf_dir)
+
+
 def _by_date_for_write(df: DataFrame) -> DataFrame:
     # Range partitioning keeps each task to few dates (few files) and splits a
     # heavy date over several tasks instead of one.
@@ -315,7 +323,7 @@ def link_extremes_report(
     empty range raise ``ValueError``.
     """
     lo, hi = _range_micros(start, end)
-    docs = require_columns(_docs(spark, sf_dir))
+    docs = _checked_docs(spark, sf_dir)
     rows = with_stored_time(docs).where(in_range("event_time", lo, hi))
     # Date bounds let a date-partitioned store prune partitions as well.
     require_nonempty(rows)
@@ -335,7 +343,7 @@ def link_extremes_reference_parity(
 
     lo = parse_bound(start).strftime("%d/%m/%Y %H:%M:%S")
     hi = parse_bound(end).strftime("%d/%m/%Y %H:%M:%S")
-    docs = require_columns(_docs(spark, sf_dir))
+    docs = _checked_docs(spark, sf_dir)
     rows = docs.where((F.col("time") >= F.lit(lo)) & (F.col("time") <= F.lit(hi)))
     require_nonempty(rows)
     return extremes(rows, F.col("time"))
