@@ -1,11 +1,15 @@
 """JSON codecs for position messages.
 
-Decoding parses every payload once, into a struct of eight VARIANT fields,
-so that each field's JSON type is known: text fields accept a JSON string
-or a number (kept as its text), number fields accept a number or a bare
-``NaN`` (narrowed to a 32-bit float), and any other JSON type nulls the
-field and marks the record bad.  Payloads that are not one JSON object land
-in a corrupt-record column.  Everything stays inside Spark's JSON reader.
+Text fields accept a JSON string or a number (kept as its text), number
+fields accept a number or a bare ``NaN`` (narrowed to a 32-bit float), and
+any other JSON type nulls the field and marks the record bad.  Payloads
+that are not one JSON object are malformed.
+
+Decoding takes two passes of Spark's JSON reader only where needed: every
+payload is parsed once with the typed schema (the fast path).  A typed
+parse cannot tell a JSON ``true`` or object in a text field from text, and
+folds every type error into the corrupt-record column, so rows that show
+either sign are parsed again into VARIANT fields, whose JSON types decide.
 """
 
 from __future__ import annotations
@@ -17,6 +21,10 @@ from linkflow.schemas import POSITION, TEXT_FIELDS
 
 CORRUPT = "_corrupt"
 _VARIANT_SCHEMA = ", ".join(f"`{f.name}` VARIANT" for f in POSITION.fields) + f", `{CORRUPT}` STRING"
+_TYPED_SCHEMA = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in POSITION.fields) + f", `{CORRUPT}` STRING"
+# Text a typed parse produces for a JSON object, array or boolean in a text field.
+_NOT_TEXT = r"^(\{|\[|true$|false$)"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -30,15 +38,23 @@ def payload_text(value: str | Column) -> Column:
 
 
 def parse_position_json(value: str | Column) -> Column:
-    """Struct of the eight fields as VARIANT plus ``_corrupt`` for non-object payloads.
+    """Struct of the eight typed fields plus ``_corrupt`` (fast path).
 
     Null or empty payloads give a null struct; ``{}`` gives all-null fields.
     """
-    return F.from_json(
-        payload_text(value),
-        _VARIANT_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"},
-    )
+    return F.from_json(payload_text(value), _TYPED_SCHEMA, _JSON_OPTIONS)
+
+
+def parse_position_variants(value: str | Column) -> Column:
+    """Struct of the eight fields as VARIANT plus ``_corrupt`` for non-object payloads."""
+    return F.from_json(payload_text(value), _VARIANT_SCHEMA, _JSON_OPTIONS)
+
+
+def needs_recheck(typed: str | Column) -> Column:
+    """True when the typed parse may hide a wrong JSON type or a non-object payload."""
+    t = _col(typed)
+    signs = [t.getField(CORRUPT).isNotNull()] + [t.getField(n).rlike(_NOT_TEXT) for n in TEXT_FIELDS]
+    return F.coalesce(F.greatest(*signs), F.lit(False))
 
 
 def variant_kind(v: str | Column) -> Column:
@@ -58,11 +74,11 @@ def variant_kind(v: str | Column) -> Column:
 
 
 def text_value(v: Column, kind: Column) -> Column:
-    return F.when(kind.isin("string", "number"), F.variant_get(v, "$", "string"))
+    return F.when(kind.isin("string", "number"), F.try_variant_get(v, "$", "string"))
 
 
 def number_value(v: Column, kind: Column) -> Column:
-    return F.when(kind == "number", F.variant_get(v, "$", "float"))
+    return F.when(kind == "number", F.try_variant_get(v, "$", "float"))
 
 
 def field_is_bad(kind: Column, text: bool) -> Column:
@@ -70,28 +86,38 @@ def field_is_bad(kind: Column, text: bool) -> Column:
     return kind.isNotNull() & ~kind.isin(*accepted)
 
 
-def decode_position(parsed: str | Column) -> list[Column]:
-    """Columns of the decoded message from a parsed struct (see :func:`parse_position_json`).
+def decode_position(typed: str | Column, variants: str | Column) -> list[Column]:
+    """Columns of the decoded message from the two parses.
 
-    Returns the eight typed fields, ``bad_type`` (some field had the wrong
-    JSON type), ``malformed`` (payload was not one JSON object) and ``bad``.
+    ``typed`` is :func:`parse_position_json`; ``variants`` is
+    :func:`parse_position_variants` for rows that need a recheck and null
+    otherwise.  Returns the eight typed fields, ``bad_type`` (some field had
+    the wrong JSON type), ``malformed`` (payload was not one JSON object)
+    and ``bad``.
     """
-    p = _col(parsed)
-    out: list[Column] = []
+    fast = _col(typed)
+    recheck = needs_recheck(fast)
+    slow = variant_fields(_col(variants))
+    fields = [
+        F.when(recheck, slow[f.name]).otherwise(fast.getField(f.name)).alias(f.name) for f in POSITION.fields
+    ]
+    bad_type = F.when(recheck, slow["bad_type"]).otherwise(F.lit(False))
+    malformed = F.when(recheck, slow["malformed"]).otherwise(F.lit(False))
+    return fields + [bad_type.alias("bad_type"), malformed.alias("malformed"), (bad_type | malformed).alias("bad")]
+
+
+def variant_fields(p: Column) -> dict[str, Column]:
+    out: dict[str, Column] = {}
     bad_fields: list[Column] = []
     for field in POSITION.fields:
         v = p.getField(field.name)
         kind = variant_kind(v)
         is_text = field.name in TEXT_FIELDS
-        out.append((text_value(v, kind) if is_text else number_value(v, kind)).alias(field.name))
+        out[field.name] = text_value(v, kind) if is_text else number_value(v, kind)
         bad_fields.append(field_is_bad(kind, is_text))
-    bad_type = F.coalesce(F.greatest(*bad_fields), F.lit(False))
-    malformed = p.getField(CORRUPT).isNotNull()
-    return out + [
-        bad_type.alias("bad_type"),
-        F.coalesce(malformed, F.lit(False)).alias("malformed"),
-        (F.coalesce(malformed, F.lit(False)) | bad_type).alias("bad"),
-    ]
+    out["bad_type"] = F.coalesce(F.greatest(*bad_fields), F.lit(False))
+    out["malformed"] = F.coalesce(p.getField(CORRUPT).isNotNull(), F.lit(False))
+    return out
 
 
 def encode_position(

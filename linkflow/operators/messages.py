@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.functions import format_day_first, parse_day_first
-from linkflow.functions.codecs import decode_position, parse_position_json
+from linkflow.functions.codecs import decode_position, needs_recheck, parse_position_json, parse_position_variants
 from linkflow.schemas import POSITION
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -20,8 +20,13 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     all-null fields, a field of the wrong JSON type is nulled on its own.
     Also returns ``malformed`` and ``bad_type`` for classification.
     """
-    parsed = records.select(*keep, "value", parse_position_json("value").alias("_p"))
-    return parsed.select(*keep, "value", *decode_position("_p"))
+    # The parse goes through a one-element explode: a generator is evaluated
+    # once per row, and the optimizer cannot inline it into later filters and
+    # projections, which would otherwise repeat the JSON parse per reference.
+    typed = records.select(*keep, "value", F.explode(F.array(parse_position_json("value"))).alias("_t"))
+    recheck = F.when(needs_recheck("_t"), parse_position_variants("value"))
+    both = typed.select(*keep, "value", "_t", F.explode(F.array(recheck)).alias("_v"))
+    return both.select(*keep, "value", *decode_position("_t", "_v"))
 
 
 def is_empty_value(value: str = "value"):

@@ -94,3 +94,19 @@ def test_bad_bounds_raise():
     for text in ("31/02/2024 00:00:00", "junk"):
         with pytest.raises(ValueError):
             parse_bound(text)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fast_decode_equals_full_type_check(spark, folder):
+    import os
+
+    from linkflow.functions.codecs import variant_fields, parse_position_variants
+    from linkflow.sources.tables import position_messages
+    from tests.compare import assert_same_rows
+
+    records = position_messages(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    fast = decode_messages(records, keep=("partition", "offset")).select("partition", "offset", *FIELDS, "bad")
+    parsed = records.select("partition", "offset", F.explode(F.array(parse_position_variants("value"))).alias("_v"))
+    slow = variant_fields(F.col("_v"))
+    full = parsed.select("partition", "offset", *[slow[f].alias(f) for f in FIELDS], (slow["bad_type"] | slow["malformed"]).alias("bad"))
+    assert_same_rows(fast.collect(), full.collect(), folder)
