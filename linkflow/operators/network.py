@@ -33,10 +33,10 @@ def all_pairs(edges: DataFrame) -> DataFrame:
     """``edges`` (src, dst, cost) to (src, dst, cost, hops) for every reachable pair, src != dst."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    d = _best(edges.where(F.col("src") != F.col("dst")).withColumn("hops", F.lit(1)))
-    nodes = edges.select(F.col("src").alias("n")).union(edges.select(F.col("dst").alias("n"))).distinct().count()
+    d = _best(edges.where(F.col("src") != F.col("dst")).withColumn("hops", F.lit(1))).checkpoint()
+    nodes = d.select(F.col("src").alias("n")).union(d.select(F.col("dst").alias("n"))).distinct().count()
     rounds = max(1, math.ceil(math.log2(max(nodes - 1, 2))))
-    d = d.checkpoint()
+    summary = _summary(d)
     for _ in range(rounds):
         a, b = d.alias("a"), d.alias("b")
         via = a.join(b, F.col("a.dst") == F.col("b.src")).select(
@@ -46,4 +46,14 @@ def all_pairs(edges: DataFrame) -> DataFrame:
             (F.col("a.hops") + F.col("b.hops")).alias("hops"),
         )
         d = _best(d.unionByName(via.where(F.col("src") != F.col("dst")))).checkpoint()
+        # No cost ever rises, and hops fall only while costs stay equal, so equal
+        # totals of both mean the round changed nothing.
+        previous, summary = summary, _summary(d)
+        if summary == previous:
+            break
     return d
+
+
+def _summary(d: DataFrame) -> tuple:
+    row = d.agg(F.count(F.lit(1)), F.sum("cost"), F.sum("hops")).first()
+    return tuple(row)

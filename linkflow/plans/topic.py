@@ -59,10 +59,11 @@ def quarantine_bad_messages(spark: SparkSession, sf_dir: str, target: str | None
     """
     rows = split_quarantine(_records(spark, sf_dir))
     target = target or job_dir(spark, "quarantine_bad_messages")
-    rows.where(F.col("status") == "clean").write.parquet(f"{target}/clean")
-    rows.where(F.col("status") == "quarantined").write.parquet(f"{target}/quarantine")
-    clean = spark.read.parquet(f"{target}/clean")
-    bad = spark.read.parquet(f"{target}/quarantine")
+    # One pass over the topic: the two tables are the status=clean and
+    # status=quarantined folders, each readable on its own.
+    rows.write.partitionBy("status").parquet(target)
+    clean = spark.read.parquet(f"{target}/status=clean").withColumn("status", F.lit("clean"))
+    bad = spark.read.parquet(f"{target}/status=quarantined").withColumn("status", F.lit("quarantined"))
     return clean.unionByName(bad).select(*QUARANTINE_COLUMNS)
 
 
