@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from linkflow.plans import recordings, stats_store, topic
+from linkflow.plans import recordings, stats_store, topic, trips
 from linkflow.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck
 
@@ -23,6 +23,13 @@ JOBS = {
     "link_flow_density": recordings.link_flow_density,
     "messages_per_minute": topic.messages_per_minute,
     "dedupe_redelivered_messages": topic.dedupe_redelivered_messages,
+    "run_summary": recordings.run_summary,
+    "vehicle_trip_times": trips.vehicle_trip_times,
+    "link_traversals": trips.link_traversals,
+    "trajectory_quality_report": recordings.trajectory_quality_report,
+    "link_extremes_by_day": stats_store.link_extremes_by_day,
+    "stats_store_audit": stats_store.stats_store_audit,
+    "active_vehicles_per_tick": recordings.active_vehicles_per_tick,
 }
 
 
