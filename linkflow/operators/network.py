@@ -12,21 +12,28 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.session import ensure_checkpoint_dir
+from linkflow.sources.tables import sized_broadcast
 
 REL_TOL = 1e-9
 
 
 def _best(candidates: DataFrame) -> DataFrame:
-    """Per (src, dst): least cost, then fewest hops among costs equal within the tolerance."""
-    w = Window.partitionBy("src", "dst")
-    near = candidates.withColumn("_min", F.min("cost").over(w)).where(
-        F.col("cost") <= F.col("_min") + F.abs(F.col("_min")) * REL_TOL
+    """Per (src, dst): least cost, then fewest hops among costs equal within the tolerance.
+
+    One aggregation: the pair's candidates (at most one per middle node) are
+    collected with the least cost, then filtered in the row.
+    """
+    g = candidates.groupBy("src", "dst").agg(
+        F.min("cost").alias("cost"), F.collect_list(F.struct("cost", "hops")).alias("_c")
     )
-    return near.groupBy("src", "dst").agg(F.min("_min").alias("cost"), F.min("hops").alias("hops"))
+    limit = F.col("cost") + F.abs(F.col("cost")) * REL_TOL
+    near = F.filter("_c", lambda c: c["cost"] <= limit)
+    hops = F.array_min(F.transform(near, lambda c: c["hops"]))
+    return g.select("src", "dst", "cost", hops.alias("hops"))
 
 
 def all_pairs(edges: DataFrame) -> DataFrame:
@@ -38,7 +45,9 @@ def all_pairs(edges: DataFrame) -> DataFrame:
     rounds = max(1, math.ceil(math.log2(max(nodes - 1, 2))))
     summary = _summary(d)
     for _ in range(rounds):
-        a, b = d.alias("a"), d.alias("b")
+        # Pairs are bounded by the road graph (nodes squared), so one side may be
+        # broadcast after its size check; the other side is never shuffled.
+        a, b = d.alias("a"), sized_broadcast(d).alias("b")
         via = a.join(b, F.col("a.dst") == F.col("b.src")).select(
             F.col("a.src").alias("src"),
             F.col("b.dst").alias("dst"),

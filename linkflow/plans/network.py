@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from linkflow.operators.network import all_pairs
 from linkflow.operators.trips import traversals, trip_rows
-from linkflow.plans.trips import traversal_times
 from linkflow.session import use_utc
 from linkflow.sources.tables import road_links, sim_runs, trajectories
 
@@ -16,7 +15,8 @@ BUDGETS_S = (120, 300, 600)
 
 def link_costs(traj: DataFrame, runs: DataFrame, links: DataFrame) -> DataFrame:
     """Directed edges with cost = measured mean traversal time, else length / free-flow speed."""
-    measured = traversal_times(traversals(trip_rows(traj, runs, links), links), links).select("link", "mean_s")
+    trav = traversals(trip_rows(traj, runs, links), links)
+    measured = trav.groupBy("link").agg(F.avg("dwell_s").alias("mean_s"))
     j = links.join(measured, "link", "left")
     return j.select(
         F.col("from_node").alias("src"),
