@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from linkflow.plans import recordings, stats_store, topic, trips
+from linkflow.plans import building_blocks, recordings, stats_store, topic, trips
 from linkflow.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck
 
@@ -30,6 +30,17 @@ JOBS = {
     "link_extremes_by_day": stats_store.link_extremes_by_day,
     "stats_store_audit": stats_store.stats_store_audit,
     "active_vehicles_per_tick": recordings.active_vehicles_per_tick,
+    "link_extremes_report": stats_store.link_extremes_report,
+    "trajectory_scan": building_blocks.trajectory_scan,
+    "stats_scan": building_blocks.stats_scan,
+    "rename_columns": building_blocks.rename_columns,
+    "drop_column": building_blocks.drop_column,
+    "exclude_waiting": building_blocks.exclude_waiting,
+    "sample_ticks": building_blocks.sample_ticks,
+    "stamp_event_time": building_blocks.stamp_event_time,
+    "time_range_filter": building_blocks.time_range_filter,
+    "message_count": building_blocks.message_count,
+    "format_time": building_blocks.format_time,
 }
 
 
