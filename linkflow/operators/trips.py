@@ -91,24 +91,26 @@ def trip_times(rows: DataFrame) -> DataFrame:
     """Per trip: origin, destination, waiting, departure, arrival, travel time, links visited.
 
     ``orig`` and ``dest`` are the trip's most frequent values (ties to the
-    smallest text).
+    smallest text).  One aggregation keyed by the trip: the distinct waiting
+    ticks and road links are per-trip sets, bounded by the trip's own ticks
+    and combined map-side, so the rows cross the network once.
     """
     on_road = F.col("is_road")
     g = rows.groupBy(*TRIP).agg(
         F.mode("orig", True).alias("orig"),
         F.mode("dest", True).alias("dest"),
         F.first("step").alias("_step"),
-        F.count_distinct(F.when(F.col("link") == WAITING, F.col("t"))).alias("_wait_ticks"),
+        F.first("start_time").alias("start_time"),
+        F.size(F.collect_set(F.when(F.col("link") == WAITING, F.col("t")))).alias("_wait"),
         F.min(F.when(on_road, F.col("t"))).alias("depart_t"),
         F.min(F.when(F.col("link") == TRIP_END, F.col("t"))).alias("arrive_t"),
-        F.count_distinct(F.when(on_road, F.col("link"))).alias("links"),
-        F.first("start_time").alias("start_time"),
+        F.size(F.collect_set(F.when(on_road, F.col("link")))).cast("long").alias("links"),
     )
     return g.select(
         *TRIP,
         "orig",
         "dest",
-        (F.col("_step") * F.col("_wait_ticks")).cast("long").alias("waiting_s"),
+        (F.col("_step") * F.col("_wait")).cast("long").alias("waiting_s"),
         "depart_t",
         "arrive_t",
         (F.col("arrive_t") - F.col("depart_t")).alias("travel_s"),

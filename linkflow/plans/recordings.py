@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkflow.functions import is_valid_number, seconds_after
 from linkflow.operators.link_stats import extremes, in_range
-from linkflow.operators.quantiles import lower_quantiles
+from linkflow.operators.quantiles import histogram_summary
 from linkflow.operators.trajectories import (
     on_tick_grid,
     publishable,
@@ -291,24 +291,31 @@ def link_flow_density(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def link_spacing_summary(spark: SparkSession, sf_dir: str, close_gap: float = 10.0) -> DataFrame:
-    """Car-following gaps per link: free-road rows, mean gap, 10th percentile, close following."""
+    """Car-following gaps per link: free-road rows, mean gap, 10th percentile, close following.
+
+    All figures come from one (link, gap) histogram of the published rows.
+    """
     rows = _published_on_road(spark, sf_dir, [])
     gap = is_valid_number("s") & (F.col("s") >= 0)
-    base = rows.groupBy("link").agg(
-        F.sum((F.col("s") == -1).cast("long")).alias("free_road_rows"),
-        F.count(F.when(gap, 1)).alias("gap_rows"),
-        F.avg(F.when(gap, F.col("s"))).alias("mean_spacing"),
-        F.avg(F.when(gap, (F.col("s") < close_gap).cast("double"))).alias("close_share"),
+    summary = histogram_summary(
+        rows.select("link", "s", F.when(gap, F.col("s")).alias("_gap")),
+        ["link"],
+        "_gap",
+        {"p10_spacing": 0.1},
+        {
+            "_free": (F.col("s") == -1).cast("long"),
+            "_sum": F.when(gap, F.col("s")),
+            "_close": F.when(gap & (F.col("s") < close_gap), F.lit(1)).otherwise(F.lit(0)),
+        },
     )
-    p10 = lower_quantiles(rows.where(gap).select("link", "s"), ["link"], "s", {"p10_spacing": 0.1})
-    out = base.join(p10, "link", "left")
-    return out.select(
+    some = F.col("_values") > 0
+    return summary.select(
         "link",
-        F.coalesce("free_road_rows", F.lit(0).cast("long")).alias("free_road_rows"),
-        "gap_rows",
-        "mean_spacing",
+        F.coalesce("_free", F.lit(0).cast("long")).alias("free_road_rows"),
+        F.col("_values").alias("gap_rows"),
+        F.when(some, F.col("_sum") / F.col("_values")).alias("mean_spacing"),
         "p10_spacing",
-        "close_share",
+        F.when(some, F.col("_close") / F.col("_values")).alias("close_share"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.operators.quantiles import lower_quantiles
+from linkflow.operators.quantiles import histogram_summary
 from linkflow.operators.trips import (
     TRAVERSAL_COLUMNS,
     TRIP,
@@ -37,19 +37,25 @@ def link_traversals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def traversal_times(trav: DataFrame, links: DataFrame) -> DataFrame:
-    """Per road link: traversal count, mean and exact median / 95th percentile dwell."""
-    base = trav.groupBy("link").agg(F.count(F.lit(1)).alias("traversals"), F.avg("dwell_s").alias("mean_s"))
-    pct = lower_quantiles(trav.select("link", "dwell_s"), ["link"], "dwell_s", {"p50_s": 0.5, "p95_s": 0.95})
+    """Per road link: traversal count, mean and exact median / 95th percentile dwell.
+
+    Count, mean and percentiles come from one (link, dwell) histogram, so the
+    traversals are computed once.
+    """
+    summary = histogram_summary(
+        trav.select("link", "dwell_s"), ["link"], "dwell_s", {"p50_s": 0.5, "p95_s": 0.95}, {"_dwell": F.col("dwell_s")}
+    )
     attrs = sized_broadcast(links.select("link", (F.col("length") / F.col("free_flow_speed")).alias("free_flow_s")))
-    out = base.join(pct, "link").join(attrs, "link")
+    out = summary.join(attrs, "link")
+    mean_s = F.col("_dwell") / F.col("_rows")
     return out.select(
         "link",
-        "traversals",
-        "mean_s",
+        F.col("_rows").alias("traversals"),
+        mean_s.alias("mean_s"),
         "p50_s",
         "p95_s",
         "free_flow_s",
-        (F.col("mean_s") / F.col("free_flow_s")).alias("delay_ratio"),
+        (mean_s / F.col("free_flow_s")).alias("delay_ratio"),
     )
 
 
@@ -129,29 +135,30 @@ def trip_delay_vs_free_flow(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def od_trip_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Origin-destination matrix: trips, completion, travel and waiting times."""
+    """Origin-destination matrix: trips, completion, travel and waiting times.
+
+    Counts, means and the exact 95th percentile come from one histogram of
+    completed travel times per pair, so trip times are computed once.
+    """
     rows, _ = _inputs(spark, sf_dir)
     times = trip_times(rows)
     done = F.col("completed")
-    base = times.groupBy("orig", "dest").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(done.cast("long")).alias("completed"),
-        F.avg(F.when(done, F.col("travel_s"))).alias("mean_travel_s"),
-        F.avg("waiting_s").alias("mean_waiting_s"),
+    summary = histogram_summary(
+        times.select("orig", "dest", "completed", "travel_s", "waiting_s", F.when(done, F.col("travel_s")).alias("_tv")),
+        ["orig", "dest"],
+        "_tv",
+        {"p95_travel_s": 0.95},
+        {"_completed": done.cast("long"), "_travel": F.when(done, F.col("travel_s")), "_wait": F.col("waiting_s")},
     )
-    p95 = lower_quantiles(
-        times.where(done).select("orig", "dest", "travel_s"), ["orig", "dest"], "travel_s", {"p95_travel_s": 0.95}
-    )
-    out = base.join(p95, ["orig", "dest"], "left")
-    return out.select(
+    return summary.select(
         "orig",
         "dest",
-        "trips",
-        "completed",
-        (F.col("completed") / F.col("trips")).alias("completion_rate"),
-        "mean_travel_s",
+        F.col("_rows").alias("trips"),
+        F.col("_completed").alias("completed"),
+        (F.col("_completed") / F.col("_rows")).alias("completion_rate"),
+        F.when(F.col("_values") > 0, F.col("_travel") / F.col("_values")).alias("mean_travel_s"),
         "p95_travel_s",
-        "mean_waiting_s",
+        (F.col("_wait") / F.col("_rows")).alias("mean_waiting_s"),
     )
 
 
