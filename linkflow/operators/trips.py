@@ -29,11 +29,10 @@ def trip_rows(traj: DataFrame, runs: DataFrame, links: DataFrame) -> DataFrame:
 def tick_links(rows: DataFrame) -> DataFrame:
     """One row per (trip, t, link) for non-null links, with speed totals of its rows."""
     ok = is_valid_number("v")
-    # Partitioning by trip once serves this collapse and every later per-trip
-    # window, so the rows cross the network a single time.
+    # The collapse aggregates map-side first, so repeated rows (however many
+    # copies) shrink to one row before the shuffle.
     return (
         rows.where(F.col("link").isNotNull())
-        .repartition(*TRIP)
         .groupBy(*TRIP, "t", "link", "is_road", "step")
         .agg(
             F.sum(F.when(ok, F.col("v"))).alias("_vsum"),
@@ -128,7 +127,6 @@ def stops(rows: DataFrame) -> DataFrame:
     on_grid = (F.col("step") > 0) & (F.col("t") % F.col("step") == 0)
     per_tick = (
         rows.where(F.col("is_road") & on_grid)
-        .repartition(*TRIP)
         .groupBy(*TRIP, "link", "t", "step")
         .agg(F.bool_and(F.coalesce(F.col("v") == 0, F.lit(False))).alias("_zero"), F.min("x").alias("_x"))
         .where(F.col("_zero"))

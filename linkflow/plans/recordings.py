@@ -24,7 +24,7 @@ from linkflow.operators.trajectories import (
 )
 from linkflow.schemas import TRAJECTORY, TRIP_END, WAITING, require_nonempty
 from linkflow.session import job_dir, use_utc
-from linkflow.sources.tables import road_links, sim_runs, sized_broadcast, trajectories
+from linkflow.sources.tables import road_links, scan_order, sim_runs, sized_broadcast, trajectories
 from linkflow.sources.topic import write_topic
 
 TOPIC = "vehicle_positions"
@@ -141,8 +141,16 @@ SORT_ORDER = ["run_id", "t", "name", "link", "x", "s", "v"]
 
 
 def sorted_trajectories(traj: DataFrame) -> DataFrame:
-    """All rows ordered by run, time and a fixed tie order, nulls last; repeats adjacent."""
-    return traj.orderBy(*[F.asc_nulls_last(c) for c in SORT_ORDER], *[F.asc_nulls_last(c) for c in ("dn", "orig", "dest")])
+    """All rows ordered by run, time and a fixed tie order, nulls last; repeats adjacent.
+
+    The scan order is the final key, so even many copies of one row are split
+    over range partitions instead of landing in one task.
+    """
+    keyed = traj.withColumn("_seq", scan_order())
+    ordered = keyed.orderBy(
+        *[F.asc_nulls_last(c) for c in SORT_ORDER], *[F.asc_nulls_last(c) for c in ("dn", "orig", "dest")], "_seq"
+    )
+    return ordered.drop("_seq")
 
 
 def sorted_trajectory_export(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:

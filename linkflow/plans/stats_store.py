@@ -99,7 +99,7 @@ def backfill_stats_event_time(spark: SparkSession, sf_dir: str, target: str | No
     target = target or job_dir(spark, "backfill_stats_event_time")
     path = new_version_path(target)
     with scoped_conf(spark, PARQUET_MICROS):
-        _by_date_for_write(docs).write.partitionBy("event_date").parquet(path)
+        docs.repartitionByRange("event_date", "event_time", "link", "doc_id").write.partitionBy("event_date").parquet(path)
     cols = ["doc_id", "time", "link", "vcount", "vspeed", "speed_sum", "speed_n", "event_time", "event_date", "time_ok"]
     return spark.read.parquet(path).select(*cols)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkflow.schemas import TRAJECTORY
-from linkflow.sources.tables import latest_version_path, new_version_path
+from linkflow.sources.tables import latest_version_path, new_version_path, scan_order
 
 # CSV settings that keep text exactly as stored: no trimming, quotes escaped,
 # null as an empty field and an empty string as "".
@@ -63,10 +63,12 @@ SNAPSHOT_COLUMNS = ["run_id", "name", "origin", "destination", "time", "link", "
 def write_snapshots(rows: DataFrame, target: str) -> None:
     """Store snapshot rows partitioned by tick (``time``) and then ``run_id``.
 
-    Rows are first hash-partitioned on the same columns, so each task writes
-    whole partitions instead of a small file into every partition.
+    Rows are first range-partitioned on the same columns (plus the scan order,
+    so a crowded tick is split over tasks), so each task writes a few whole
+    partitions instead of a small file into every partition.
     """
-    rows.repartition("time", "run_id").write.partitionBy("time", "run_id").parquet(target)
+    keyed = rows.withColumn("_seq", scan_order()).repartitionByRange("time", "run_id", "_seq").drop("_seq")
+    keyed.write.partitionBy("time", "run_id").parquet(target)
 
 
 def read_snapshots(spark: SparkSession, target: str) -> DataFrame:

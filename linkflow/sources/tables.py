@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +90,16 @@ def link_stat_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "link_stat_docs")
 
 
+def scan_order() -> Column:
+    """A per-row number fixed by the scan (file split and position in it).
+
+    Taken before any shuffle it is the same on every recomputation, so it can
+    serve as the last key of a range partitioning: a group of rows equal in
+    every other key (even many copies of one row) is then split over tasks.
+    """
+    return F.monotonically_increasing_id()
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a dimension side for broadcast only after checking its row count.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.schemas import MESSAGE
-from linkflow.sources.tables import is_file
+from linkflow.sources.tables import is_file, scan_order
 
 
 def write_topic(
@@ -35,7 +35,10 @@ def write_topic(
     cols = list(order)
     records = messages
     if cols:
-        records = records.repartitionByRange(*cols).sortWithinPartitions(*cols)
+        # The scan-order tiebreaker lets a hot key (or many copies of one row)
+        # spread over several range partitions while keeping the order.
+        records = records.withColumn("_seq", scan_order())
+        records = records.repartitionByRange(*cols, "_seq").sortWithinPartitions(*cols, "_seq")
     records = records.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     writer = records.write.mode(mode).options(**(options or {}))
     if fmt == "kafka":

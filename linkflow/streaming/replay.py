@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkflow.functions import encode_position, format_day_first
 from linkflow.operators.trajectories import publishable
 from linkflow.session import job_dir, use_utc
-from linkflow.sources.tables import sim_runs, trajectories
+from linkflow.sources.tables import scan_order, sim_runs, trajectories
 from linkflow.sources.topic import write_topic
 from linkflow.streaming.sinks import batch_tag, read_batches, write_batch, writer_id
 
@@ -32,8 +32,10 @@ REPLAY_SCHEMA = (
 def build_replay_store(published: DataFrame, target: str, ticks_per_batch: int = 1) -> None:
     """Store published rows by tick index (t / step, grouped ``ticks_per_batch`` at a time)."""
     tick = (F.col("t") / F.col("step") / F.lit(ticks_per_batch)).cast("long")
-    rows = published.withColumn("tick", tick).select(*REPLAY_COLUMNS)
-    rows.repartition("tick").sortWithinPartitions("run_id", "t").write.partitionBy("tick").parquet(target)
+    rows = published.withColumn("tick", tick).withColumn("_seq", scan_order())
+    # Range partitioning with the scan order as last key splits a crowded tick over tasks.
+    rows = rows.repartitionByRange("tick", "run_id", "t", "_seq").sortWithinPartitions("tick", "run_id", "t", "_seq")
+    rows.select(*REPLAY_COLUMNS).write.partitionBy("tick").parquet(target)
 
 
 def start_replay(
