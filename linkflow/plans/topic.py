@@ -259,7 +259,7 @@ def approx_busiest_links(spark: SparkSession, sf_dir: str, min_share: float = 0.
     )
 
 
-def approx_link_speed_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_link_speed_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 1_000) -> DataFrame:
     """10th, 50th and 90th percentile of clean speeds per link (rank error at most 1/accuracy)."""
     clean = _clean(spark, sf_dir).where(F.col("speed").isNotNull() & ~F.isnan("speed"))
     q = clean.groupBy("link").agg(
