@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkflow.operators.quantiles import histogram_summary
@@ -109,13 +109,18 @@ def routes(trav: DataFrame, times: DataFrame) -> DataFrame:
         (F.col("_first_from") == F.col("orig")).alias("starts_at_orig"),
         (F.col("_last_to") == F.col("dest")).alias("ends_at_dest"),
         "connected",
+        "orig",
+        "dest",
     )
 
 
+ROUTE_COLUMNS = ["run_id", "name", "route", "n_links", "starts_at_orig", "ends_at_dest", "connected"]
+
+
 def vehicle_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ordered links each vehicle traversed, checked against origin, destination and network."""
     rows, links = _inputs(spark, sf_dir)
-    return routes(traversals(rows, links), trip_times(rows))
+    return routes(traversals(rows, links), trip_times(rows)).select(*ROUTE_COLUMNS)
 
 
 def trip_delay_vs_free_flow(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -166,3 +171,75 @@ def vehicle_stops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop episodes: consecutive grid ticks at speed zero on one link, with duration and place."""
     rows, _ = _inputs(spark, sf_dir)
     return stops(rows)
+
+
+def od_route_choice(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Routes driven between each origin and destination, with their shares and travel times.
+
+    Completed trips with at least one traversal, grouped by (orig, dest,
+    route); ``share`` is the route's part of the pair's completed trips.
+    Routes per pair are few, so the share window stays small.
+    """
+    rows, links = _inputs(spark, sf_dir)
+    times = trip_times(rows)
+    done = times.where(F.col("completed")).select(*TRIP, "travel_s")
+    r = routes(traversals(rows, links), times).join(done, TRIP)
+    g = r.groupBy("orig", "dest", "route").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("travel_s").alias("mean_travel_s"),
+        F.min("travel_s").alias("min_travel_s"),
+        F.first("n_links").alias("n_links"),
+    )
+    pair = Window.partitionBy("orig", "dest")
+    return g.withColumn("share", F.col("trips") / F.sum("trips").over(pair)).select(
+        "orig", "dest", "route", "n_links", "trips", "share", "mean_travel_s", "min_travel_s"
+    )
+
+
+def scenario_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per scenario: runs, trips, completion, network mean speed and delay over free flow.
+
+    Network speed is the mean of valid speeds over published rows on road
+    links; delay figures cover completed trips with at least one traversal.
+    """
+    from linkflow.operators.trajectories import on_tick_grid
+
+    rows, links = _inputs(spark, sf_dir)
+    runs = sim_runs(spark, sf_dir).select("run_id", "scenario")
+    pub = on_tick_grid(F.col("t"), F.col("duration"), F.col("step")) & F.col("is_road")
+    speed = rows.where(pub & F.col("v").isNotNull() & ~F.isnan("v")).groupBy("run_id").agg(
+        F.sum("v").alias("_vsum"), F.count(F.lit(1)).alias("_vn")
+    )
+    times = trip_times(rows)
+    trav = traversals(rows, links)
+    free = trav.groupBy(*TRIP).agg(F.sum(F.col("length") / F.col("free_flow_speed")).alias("_free"))
+    per_trip = times.join(free, TRIP, "left")
+    per_run = per_trip.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("_trips"),
+        F.sum(F.col("completed").cast("long")).alias("_done"),
+        F.sum(F.when(F.col("completed") & F.col("_free").isNotNull(), F.col("travel_s"))).alias("_travel"),
+        F.sum(F.when(F.col("completed") & F.col("_free").isNotNull(), F.col("_free"))).alias("_freesum"),
+        F.count(F.when(F.col("completed") & F.col("_free").isNotNull(), F.lit(1))).alias("_measured"),
+    )
+    j = runs.join(per_run, "run_id", "left").join(speed, "run_id", "left")
+    g = j.groupBy("scenario").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.coalesce(F.sum("_trips"), F.lit(0)).cast("long").alias("trips"),
+        F.coalesce(F.sum("_done"), F.lit(0)).cast("long").alias("completed"),
+        F.sum("_vsum").alias("_vsum"),
+        F.sum("_vn").alias("_vn"),
+        F.sum("_travel").alias("_travel"),
+        F.sum("_freesum").alias("_freesum"),
+        F.sum("_measured").alias("_measured"),
+    )
+    return g.select(
+        "scenario",
+        "runs",
+        "trips",
+        "completed",
+        F.when(F.col("trips") > 0, F.col("completed") / F.col("trips")).alias("completion_rate"),
+        F.when(F.col("_vn") > 0, F.col("_vsum") / F.col("_vn")).alias("mean_speed"),
+        F.when(F.col("_measured") > 0, F.col("_travel") / F.col("_measured")).alias("mean_travel_s"),
+        F.when(F.col("_measured") > 0, (F.col("_travel") - F.col("_freesum")) / F.col("_measured")).alias("mean_delay_s"),
+        F.when(F.col("_freesum") > 0, F.col("_travel") / F.col("_freesum")).alias("delay_ratio"),
+    )

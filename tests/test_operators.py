@@ -110,3 +110,33 @@ def test_traversals_trips_and_stops(spark, scratch):
     assert stops == [(20, 25, 10, 5.0), (35, 35, 5, 60.0)]
     turns = {(r["from_link"], r["to_link"]): r["connected"] for r in trips.link_turn_counts(spark, folder).collect()}
     assert turns == {("A1A2", "A2A3"): True, ("A2A3", "A1A2"): False}
+
+
+def test_route_choice_and_scenarios_match_trip_level_results(spark):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    times = trips.vehicle_trip_times(spark, folder).toPandas()
+    routes = trips.vehicle_routes(spark, folder).toPandas()
+    routes["route"] = routes["route"].map(tuple)
+    done = times[times["completed"]].merge(routes, on=["run_id", "name"])
+    want = done.groupby(["orig", "dest", "route"]).agg(trips=("name", "size"), mean_travel_s=("travel_s", "mean"))
+    want["share"] = want["trips"] / want.groupby(level=["orig", "dest"])["trips"].transform("sum")
+    got = trips.od_route_choice(spark, folder).toPandas()
+    got["route"] = got["route"].map(tuple)
+    got = got.set_index(["orig", "dest", "route"]).sort_index()
+    want = want.sort_index()
+    assert list(got.index) == list(want.index)
+    assert (got["trips"].values == want["trips"].values).all()
+    assert got["share"].values == pytest.approx(want["share"].values)
+    assert got["mean_travel_s"].values == pytest.approx(want["mean_travel_s"].values)
+
+    runs = spark.read.parquet(os.path.join(folder, "sim_runs.parquet")).select("run_id", "scenario").toPandas()
+    delays = trips.trip_delay_vs_free_flow(spark, folder).toPandas().merge(runs, on="run_id")
+    per = times.merge(runs, on="run_id").groupby("scenario").agg(trips=("name", "size"), completed=("completed", "sum"))
+    scen = trips.scenario_comparison(spark, folder).toPandas().set_index("scenario")
+    for name, row in per.iterrows():
+        assert scen.loc[name, "trips"] == row["trips"] and scen.loc[name, "completed"] == row["completed"]
+        d = delays[delays["scenario"] == name]
+        assert scen.loc[name, "mean_delay_s"] == pytest.approx(d["delay_s"].mean())
+        assert scen.loc[name, "delay_ratio"] == pytest.approx(d["travel_s"].sum() / d["free_flow_s"].sum())
