@@ -7,8 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.functions import encode_position, format_day_first, is_valid_number, seconds_after
-from linkflow.schemas import EXCLUDED_LABELS, TRIP_END, WAITING
+from linkflow.functions import encode_position, format_day_first, seconds_after
+from linkflow.schemas import EXCLUDED_LABELS
 from linkflow.sources.tables import sized_broadcast
 
 # Simulator column names and their published names.
@@ -119,19 +119,9 @@ def batch_preview(df: DataFrame, n: int = 20, order: Iterable[str] = ()) -> Data
     return (df.orderBy(*cols) if cols else df).limit(n)
 
 
-def is_road(link: Column, road: Column) -> Column:
-    return road & link.isNotNull()
-
-
 def road_flags(traj: DataFrame, links: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """Attach ``is_road`` (link is a road link, exact text) and chosen link attributes."""
     dims = links.select("link", F.lit(True).alias("_road"), *columns)
     out = traj.join(sized_broadcast(dims), "link", "left")
     return out.withColumn("is_road", F.coalesce(F.col("_road"), F.lit(False))).drop("_road")
 
-
-def valid_speed(v: str = "v") -> Column:
-    return is_valid_number(v)
-
-
-LABELS = {"waiting": WAITING, "trip_end": TRIP_END}
