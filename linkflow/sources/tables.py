@@ -100,14 +100,29 @@ def scan_order() -> Column:
     return F.monotonically_increasing_id()
 
 
+_ROW_COUNTS: dict[tuple[str, ...], int] = {}
+
+
+def _bounding_rows(df: DataFrame) -> int:
+    """Rows of the files ``df`` reads (an upper bound for a projection or filter of one
+    table), counted once per set of files; ``df.count()`` when it reads no files."""
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return df.count()
+    if files not in _ROW_COUNTS:
+        _ROW_COUNTS[files] = df.sparkSession.read.parquet(*files).count()
+    return _ROW_COUNTS[files]
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a dimension side for broadcast only after checking its row count.
 
-    Above ``max_rows`` the side is returned unmarked and Spark plans a
-    shuffled join instead (adaptive execution may still broadcast it when
-    the runtime size turns out small).
+    The side must be a projection or filter of one table, whose row count
+    then bounds it.  Above ``max_rows`` the side is returned unmarked and
+    Spark plans a shuffled join instead (adaptive execution may still
+    broadcast it when the runtime size turns out small).
     """
-    n = df.count()
+    n = _bounding_rows(df)
     return F.broadcast(df) if n <= max_rows else df
 
 
