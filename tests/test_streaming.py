@@ -124,3 +124,25 @@ def test_replay_emits_ticks_in_order(spark, scratch):
     assert sizes == {0: 2, 1: 3, 2: 1}
     order = [r["batch"] for r in spark.read.parquet(f"{scratch}/replay/emitted").select("batch", "batch_index").distinct().orderBy("batch").collect()]
     assert order == sorted(order)
+
+
+def test_alert_is_withdrawn_when_later_rows_raise_the_speed(spark, scratch):
+    # Made-up messages: three slow platoons on E1I4 at one instant, then two fast ones later.
+    def record(offset, speed):
+        payload = (
+            '{"name": "v%d", "origin": "E1", "destination": "W1", "time": "01/07/2024 08:00:00", '
+            '"link": "E1I4", "position": 10.0, "spacing": 5.0, "speed": %s}' % (offset, speed)
+        )
+        return (None, payload.encode(), "vehicle_positions", 0, offset, dt.datetime(2024, 7, 1, 8, 0, 1), 0)
+
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    topic = f"{scratch}/topic"
+    spark.createDataFrame([record(i, 5.0) for i in range(3)], schema).coalesce(1).write.mode("append").parquet(topic)
+    spark.createDataFrame([record(i, 50.0) for i in range(3, 5)], schema).coalesce(1).write.mode("append").parquet(topic)
+    links = spark.createDataFrame([road("E1I4")], "link string, from_node string, to_node string, length double, free_flow_speed double, lanes int, jam_density double, signal_group int")
+    root = f"{scratch}/alerts"
+    first = read_topic_stream(spark, topic, max_files_per_trigger=1)
+    run_to_end(jobs.start_congestion_alerts(first, links, root))
+    states = spark.read.parquet(f"{root}/alerts").orderBy("batch").collect()
+    assert [s["active"] for s in states] == [True, False]
+    assert jobs.current_alerts(spark, f"{root}/alerts").count() == 0
