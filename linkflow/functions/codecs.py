@@ -3,7 +3,8 @@
 Text fields accept a JSON string or a number (kept as its text), number
 fields accept a number or a bare ``NaN`` (narrowed to a 32-bit float), and
 any other JSON type nulls the field and marks the record bad.  Payloads
-that are not one JSON object are malformed.
+that are not one JSON object (including an object followed by more text)
+are malformed.
 
 Decoding takes two passes of Spark's JSON reader only where needed: every
 payload is parsed once with the typed schema (the fast path).  A typed
@@ -86,23 +87,36 @@ def field_is_bad(kind: Column, text: bool) -> Column:
     return kind.isNotNull() & ~kind.isin(*accepted)
 
 
-def decode_position(typed: str | Column, variants: str | Column) -> list[Column]:
+def trailing_text(value: str | Column, typed: str | Column) -> Column:
+    """True when an object was read but text follows it (the reader stops after one value)."""
+    text = F.btrim(payload_text(value), F.lit(" \t\r\n"))
+    read = _col(typed).isNotNull() & _col(typed).getField(CORRUPT).isNull()
+    return F.coalesce(read & (F.substring(text, -1, 1) != F.lit("}")), F.lit(False))
+
+
+def decode_position(typed: str | Column, variants: str | Column, value: str | Column = "value") -> list[Column]:
     """Columns of the decoded message from the two parses.
 
     ``typed`` is :func:`parse_position_json`; ``variants`` is
     :func:`parse_position_variants` for rows that need a recheck and null
     otherwise.  Returns the eight typed fields, ``bad_type`` (some field had
-    the wrong JSON type), ``malformed`` (payload was not one JSON object)
+    the wrong JSON type), ``malformed`` (payload was not one JSON object,
+    including an object followed by more text; all fields are then null)
     and ``bad``.
     """
     fast = _col(typed)
     recheck = needs_recheck(fast)
+    extra = trailing_text(value, fast)
     slow = variant_fields(_col(variants))
     fields = [
-        F.when(recheck, slow[f.name]).otherwise(fast.getField(f.name)).alias(f.name) for f in POSITION.fields
+        F.when(extra, F.lit(None).cast(f.dataType))
+        .when(recheck, slow[f.name])
+        .otherwise(fast.getField(f.name))
+        .alias(f.name)
+        for f in POSITION.fields
     ]
-    bad_type = F.when(recheck, slow["bad_type"]).otherwise(F.lit(False))
-    malformed = F.when(recheck, slow["malformed"]).otherwise(F.lit(False))
+    malformed = extra | F.when(recheck, slow["malformed"]).otherwise(F.lit(False))
+    bad_type = ~malformed & F.when(recheck, slow["bad_type"]).otherwise(F.lit(False))
     return fields + [bad_type.alias("bad_type"), malformed.alias("malformed"), (bad_type | malformed).alias("bad")]
 
 

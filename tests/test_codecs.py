@@ -27,6 +27,10 @@ CASES = [
     (None, {}, False, False),
     ('{"name":true,"link":{"a":1},"speed":[1]}', {}, True, True),
     ('{"name":"  e9e8 ","link":" e9e8"}', {"name": "  e9e8 ", "link": " e9e8"}, False, True),
+    ('  {"name":"a"}\n', {"name": "a"}, False, True),
+    ('{"name":"a"} trailing', {}, True, False),
+    ("null", {}, True, True),
+    ('"a"', {}, True, True),
 ]
 FIELDS = ["name", "origin", "destination", "time", "link", "position", "spacing", "speed"]
 
