@@ -243,3 +243,22 @@ def scenario_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.when(F.col("_measured") > 0, (F.col("_travel") - F.col("_freesum")) / F.col("_measured")).alias("mean_delay_s"),
         F.when(F.col("_freesum") > 0, F.col("_travel") / F.col("_freesum")).alias("delay_ratio"),
     )
+
+
+def link_travel_time_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Travel-time reliability per road link from its traversal times.
+
+    ``buffer_index`` = (95th percentile - mean) / mean: the extra time a
+    driver must allow to arrive on time 95% of the time.
+    ``planning_time_index`` = 95th percentile / free-flow time.
+    """
+    times = link_mean_traversal_time(spark, sf_dir)
+    return times.select(
+        "link",
+        "traversals",
+        "mean_s",
+        "p95_s",
+        "free_flow_s",
+        ((F.col("p95_s") - F.col("mean_s")) / F.col("mean_s")).alias("buffer_index"),
+        (F.col("p95_s") / F.col("free_flow_s")).alias("planning_time_index"),
+    )

@@ -60,6 +60,7 @@ JOBS = {
     "vehicle_routes": trips.vehicle_routes,
     "trip_delay_vs_free_flow": trips.trip_delay_vs_free_flow,
     "vehicle_stops": trips.vehicle_stops,
+    "link_travel_time_reliability": trips.link_travel_time_reliability,
 }
 
 
