@@ -104,6 +104,25 @@ def backfill_stats_event_time(spark: SparkSession, sf_dir: str, target: str | No
     return spark.read.parquet(path).select(*cols)
 
 
+def stats_in_range(spark: SparkSession, target: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    """Rows of a backfilled, date-partitioned store (newest version under ``target``) in a range.
+
+    The date bounds prune ``event_date`` partitions and the time bounds are
+    pushed into the Parquet scan, where microsecond timestamps carry the
+    min/max statistics that skip row groups.
+    """
+    from linkflow.functions import parse_bound, timestamp_from_micros
+
+    path = latest_version_path(spark, target)
+    rows = spark.read.parquet(path)
+    lo, hi = parse_bound(start), parse_bound(end)
+    return rows.where(
+        F.col("event_date").between(F.lit(lo.date()), F.lit(hi.date()))
+        & (F.col("event_time") >= timestamp_from_micros(bound_micros(start)))
+        & (F.col("event_time") <= timestamp_from_micros(bound_micros(end)))
+    )
+
+
 SIX = ["time", "link", "vcount", "vspeed", "speed_sum", "speed_n"]
 
 

@@ -74,3 +74,27 @@ def test_compaction_replaces_previous_version(spark, sf0001, scratch):
     second = stats_store.compact_link_stats(spark, sf0001, target=target).count()
     assert first == second
     assert len([d for d in os.listdir(target) if d.startswith("version=")]) == 2
+
+
+def test_range_read_prunes_dates_and_pushes_time_bounds(spark, sf001, scratch):
+    target = f"{scratch}/backfill"
+    everything = stats_store.backfill_stats_event_time(spark, sf001, target=target)
+    rows = stats_store.stats_in_range(spark, target)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert "PushedFilters: [IsNotNull(event_time), GreaterThanOrEqual(event_time" in plan
+    want = everything.where(F.col("time_ok") & (F.col("event_date") <= F.lit("2024-06-28")))
+    assert rows.count() == want.count()
+
+
+def test_plans_hold_no_python_functions(spark, sf001):
+    from linkflow.plans import topic, trips
+
+    for df in (
+        stats_store.link_extremes_report(spark, sf001),
+        topic.message_quality_summary(spark, sf001),
+        trips.vehicle_trip_times(spark, sf001),
+        recordings.publish_positions(spark, sf001),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PythonUDF" not in plan and "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
