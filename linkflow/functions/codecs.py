@@ -87,26 +87,38 @@ def field_is_bad(kind: Column, text: bool) -> Column:
     return kind.isNotNull() & ~kind.isin(*accepted)
 
 
-def trailing_text(value: str | Column, typed: str | Column) -> Column:
-    """True when an object was read but text follows it (the reader stops after one value)."""
-    text = F.btrim(payload_text(value), F.lit(" \t\r\n"))
-    read = _col(typed).isNotNull() & _col(typed).getField(CORRUPT).isNull()
-    return F.coalesce(read & (F.substring(text, -1, 1) != F.lit("}")), F.lit(False))
+def ends_object(value: str | Column) -> Column:
+    """True when the payload's last non-blank character is ``}``, as a single JSON object's is.
+
+    The raw last byte settles almost every payload; only payloads that do not
+    end in ``}`` are converted and trimmed of JSON white space.
+    """
+    raw = _col(value)
+    text = F.btrim(payload_text(raw), F.lit(" \t\r\n"))
+    return F.coalesce(
+        F.when(F.substring(raw, -1, 1) == F.lit(bytearray(b"}")), F.lit(True)).otherwise(
+            F.substring(text, -1, 1) == F.lit("}")
+        ),
+        F.lit(False),
+    )
 
 
-def decode_position(typed: str | Column, variants: str | Column, value: str | Column = "value") -> list[Column]:
+def decode_position(typed: str | Column, variants: str | Column, whole: str | Column) -> list[Column]:
     """Columns of the decoded message from the two parses.
 
     ``typed`` is :func:`parse_position_json`; ``variants`` is
     :func:`parse_position_variants` for rows that need a recheck and null
-    otherwise.  Returns the eight typed fields, ``bad_type`` (some field had
+    otherwise; ``whole`` is :func:`ends_object` of the payload (the reader
+    stops after one value, so text after an object must be caught apart).
+    Returns the eight typed fields, ``bad_type`` (some field had
     the wrong JSON type), ``malformed`` (payload was not one JSON object,
     including an object followed by more text; all fields are then null)
     and ``bad``.
     """
     fast = _col(typed)
     recheck = needs_recheck(fast)
-    extra = trailing_text(value, fast)
+    read = fast.isNotNull() & fast.getField(CORRUPT).isNull()
+    extra = F.coalesce(read & ~_col(whole), F.lit(False))
     slow = variant_fields(_col(variants))
     fields = [
         F.when(extra, F.lit(None).cast(f.dataType))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.functions import parse_day_first
-from linkflow.functions.codecs import decode_position, needs_recheck, parse_position_json, parse_position_variants
+from linkflow.functions.codecs import (
+    decode_position,
+    ends_object,
+    needs_recheck,
+    parse_position_json,
+    parse_position_variants,
+)
 
 RECORD_ID = ("topic", "partition", "offset")
 
@@ -21,10 +27,12 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     # The parse goes through a one-element explode: a generator is evaluated
     # once per row, and the optimizer cannot inline it into later filters and
     # projections, which would otherwise repeat the JSON parse per reference.
-    typed = records.select(*keep, "value", F.explode(F.array(parse_position_json("value"))).alias("_t"))
+    parsed = F.struct(parse_position_json("value").alias("t"), ends_object("value").alias("whole"))
+    typed = records.select(*keep, "value", F.explode(F.array(parsed)).alias("_g"))
+    typed = typed.select(*keep, "value", F.col("_g.t").alias("_t"), F.col("_g.whole").alias("_whole"))
     recheck = F.when(needs_recheck("_t"), parse_position_variants("value"))
-    both = typed.select(*keep, "value", "_t", F.explode(F.array(recheck)).alias("_v"))
-    return both.select(*keep, "value", *decode_position("_t", "_v"))
+    both = typed.select(*keep, "value", "_t", "_whole", F.explode(F.array(recheck)).alias("_v"))
+    return both.select(*keep, "value", *decode_position("_t", "_v", "_whole"))
 
 
 def is_empty_value(value: str = "value"):
