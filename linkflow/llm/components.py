@@ -9,6 +9,7 @@ logarithm of the component size.  All rounds are joins and grouped minima.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +57,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _next_round(links: DataFrame, path: str) -> tuple[DataFrame, str]:
     return store_step(_downward(_small_star(_downward(_large_star(links)))), "components")
+
+
+def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the groups of linked rows; a group's label is its smallest row."""
+    while len(a):
+        la, lb = labels[a], labels[b]
+        apart = la != lb
+        a, b, la, lb = a[apart], b[apart], la[apart], lb[apart]
+        labels[np.maximum(la, lb)] = np.minimum(la, lb)
+        while not np.array_equal(up := labels[labels], labels):
+            labels[:] = up

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.llm.common import spare_name, store_step, utf8
-from linkflow.llm.components import connected_components
+from linkflow.llm.components import connected_components, join_labels
 from linkflow.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -68,17 +68,6 @@ def _segment(prints: np.ndarray, shift: int, width: int) -> np.ndarray:
     return (prints >> np.uint64(shift)) & np.uint64((1 << width) - 1)
 
 
-def _join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the groups of linked rows; a group's label is its smallest row."""
-    while len(a):
-        la, lb = labels[a], labels[b]
-        apart = la != lb
-        a, b, la, lb = a[apart], b[apart], la[apart], lb[apart]
-        labels[np.maximum(la, lb)] = np.minimum(la, lb)
-        while not np.array_equal(up := labels[labels], labels):
-            labels[:] = up
-
-
 def _pairs(first: np.ndarray, start: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row pairs (first[i], start[i]..stop[i]-1), a bounded number at a time."""
     many = stop > start
@@ -126,7 +115,7 @@ def link_within(keys: np.ndarray, origin: np.ndarray, prints: np.ndarray, max_bi
                 for budget, part in enumerate(chain):
                     run += np.bitwise_count(_segment(differ, *part))
                     near &= run <= budget
-                _join_labels(labels, a[near], b[near])
+                join_labels(labels, a[near], b[near])
     return labels
 
 
