@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
+from array import array
 from heapq import heappop, heappush
 
 import numpy as np
@@ -19,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm.common import utf8
+from linkflow.llm.common import short_batches, utf8
 from linkflow.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -27,44 +29,16 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded pre-tokens that a worker remembers, and the longest one it keeps.
+# Encoded pre-tokens that a worker remembers (twice so many at most), and the longest one it keeps.
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 64
 
-WORD_BITS = 256
-
-
-class RankQueue:
-    """Positions waiting by merge rank; the lowest rank comes first, then the leftmost position."""
-
-    def __init__(self) -> None:
-        self.top = 0
-        self.words: dict[int, int] = {}
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        if rank not in self.buckets:
-            word, bit = divmod(rank, WORD_BITS)
-            self.buckets[rank] = []
-            self.words[word] = self.words.get(word, 0) | 1 << bit
-            self.top |= 1 << word
-        heappush(self.buckets[rank], position)
-
-    def pop(self) -> tuple[int, int]:
-        word = (self.top & -self.top).bit_length() - 1
-        bits = self.words[word]
-        rank = word * WORD_BITS + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits & (bits - 1)
-            if not self.words[word]:
-                self.top &= self.top - 1
-        return rank, position
-
-    def __bool__(self) -> bool:
-        return self.top != 0
+def pack(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
 
 
 class Codec:
@@ -74,38 +48,60 @@ class Codec:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}  # encoded pre-tokens; full, they become the older ones
+        self.older: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
+        rank_of, n = self.ranks.get, len(piece)
+        if (whole := rank_of(piece)) is not None:
             return [whole]
-        n = len(piece)
         stop = list(range(1, n + 1))  # a part begins at its position and ends here
         before = list(range(-1, n - 1))
-        waits: list[int | None] = [None] * n  # rank of the pair that begins at a position
-        queue, rank_of = RankQueue(), self.ranks.get
-        for i in range(n - 1):
-            if (rank := rank_of(piece[i : i + 2])) is not None:
-                waits[i] = rank
-                queue.push(rank, i)
-        while queue:
-            rank, i = queue.pop()
-            if waits[i] != rank:
+        waits = [rank_of(piece[i : i + 2]) for i in range(n - 1)]  # rank of the pair that begins here
+        waits.append(None)
+
+        # Positions by rank, and which ranks have any: a bit for each rank in words of 256, a bit for each word.
+        buckets: dict[int, list[int]] = {}
+        words: dict[int, int] = {}
+        top = 0
+        fresh = [(rank, i) for i, rank in enumerate(waits) if rank is not None]
+        while True:
+            for rank, i in fresh:
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                else:
+                    buckets[rank] = [i]
+                    word = rank >> 8
+                    words[word] = words.get(word, 0) | 1 << (rank & 255)
+                    top |= 1 << word
+            if not top:
+                break
+            word = (top & -top).bit_length() - 1
+            bits = words[word]
+            lowest = bits & -bits
+            rank = (word << 8) + lowest.bit_length() - 1
+            i = heappop(buckets[rank])
+            if not buckets[rank]:
+                del buckets[rank]
+                words[word] = bits ^ lowest
+                if bits == lowest:
+                    top &= top - 1
+            fresh = []
+            if waits[i] != rank:  # left behind by another merge
                 continue
-            taken = stop[i]
-            stop[i], waits[taken] = stop[taken], None
-            if stop[i] < n:
-                before[stop[i]] = i
-            for at in (i, before[i]):
-                if at >= 0:
-                    middle = stop[at]
-                    new = rank_of(piece[at : stop[middle]]) if middle < n else None
-                    if new != waits[at]:
-                        waits[at] = new
-                        if new is not None:
-                            queue.push(new, at)
+            middle = stop[i]
+            end = stop[i] = stop[middle]
+            waits[i] = waits[middle] = None
+            if end < n:
+                before[end] = i
+                if (new := rank_of(piece[i : stop[end]])) is not None:
+                    waits[i] = new
+                    fresh.append((new, i))
+            if (left := before[i]) >= 0:
+                waits[left] = new = rank_of(piece[left:end])
+                if new is not None:
+                    fresh.append((new, left))
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[piece[i : stop[i]]])
@@ -114,15 +110,15 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text, packed as little-endian unsigned 32-bit integers."""
-        known, packed = self.known, []
+        packed = []
         for piece in self.split(text):
-            ids = known.get(piece)
+            ids = self.recent.get(piece)
             if ids is None:
-                ids = np.array(self.merge(piece.encode()), "<u4").tobytes()
+                ids = self.older.get(piece) or pack(self.merge(piece.encode()))
                 if len(piece) <= REMEMBERED_CHARS:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[piece] = ids
+                    if len(self.recent) >= REMEMBERED:
+                        self.recent, self.older = {}, self.recent
+                    self.recent[piece] = ids
             packed.append(ids)
         return b"".join(packed)
 
@@ -144,6 +140,7 @@ def codec(source: str, data: bytes) -> Codec:
 
 def _rank_file(spark: SparkSession, path: str | None):
     """A vocabulary file (about a megabyte) for all executors."""
+    short_batches(spark)
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     with open(path, "rb") as file:
         return path, spark.sparkContext.broadcast(file.read())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linkflow.session import job_dir
 from linkflow.sources.tables import hadoop_fs
@@ -37,3 +37,10 @@ def spare_name(df: DataFrame, name: str) -> str:
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8 bytes; null counts as empty."""
     return [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python in batches of at most ``rows``: whole texts are long, and two copies are in memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm.common import spare_name, store_step, utf8
+from linkflow.llm.common import short_batches, spare_name, store_step, utf8
 from linkflow.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -171,6 +171,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     once.  Columns of these names are replaced.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     found = spare_name(docs, "found")
     empty = F.from_json(F.lit('{"n_words": 0, "spans": [], "items": []}'), FOUND)
     result = docs.withColumn(found, empty)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm.common import store_step, utf8
+from linkflow.llm.common import short_batches, store_step, utf8
 from linkflow.llm.url_filter import host_of
 from linkflow.sources.tables import read_table
 
@@ -74,6 +74,7 @@ def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lang") -> TextModel:
     """Learn trigram weights from a bounded sample of the rows that have a language and a text."""
+    short_batches(labelled.sparkSession)
     rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
     known = {r[0]: r[1] for r in rows.groupBy("language").count().collect()}
     if not known:
@@ -107,6 +108,7 @@ def identify(
     not accepted; nor is one whose best language stays below LEAST_PROBABILITY.
     Missing hosts and declarations count as one value of their own.
     """
+    short_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
     languages, n = model.languages, len(model.languages)
     kind = "array<double>"

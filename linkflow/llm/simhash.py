@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm.common import spare_name, store_step, utf8
+from linkflow.llm.common import short_batches, spare_name, store_step, utf8
 from linkflow.llm.components import connected_components, join_labels
 from linkflow.sources.tables import read_table
 
@@ -193,6 +193,7 @@ def near_duplicates(
     of the texts they are linked to, null if all of them lack an id.  Repeated
     rows are kept.  Other columns of ``docs`` are ignored.
     """
+    short_batches(docs.sparkSession)
     own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     prints, _ = store_step(with_fingerprint(own, "text", shingle_words).select("id", "fingerprint"), "fingerprints")
     texts, _ = store_step(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "fingerprints")

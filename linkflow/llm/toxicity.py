@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm.common import utf8
+from linkflow.llm.common import short_batches, utf8
 from linkflow.sources.tables import read_table
 
 # Labelled texts to learn from (about this many, picked by the hash of the id).
@@ -137,6 +137,7 @@ def learn_grammar(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text
     One half of a bounded sample teaches the hostile words, the other half how
     much each clause pattern means.  Without both labels nothing is hostile.
     """
+    short_batches(labelled.sparkSession)
     rows = labelled.select(
         F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"), F.xxhash64(F.col(doc_id)).alias("draw")
     ).where("text is not null and toxic in (0, 1)")
