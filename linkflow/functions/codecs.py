@@ -25,7 +25,7 @@ _VARIANT_SCHEMA = ", ".join(f"`{f.name}` VARIANT" for f in POSITION.fields) + f"
 _TYPED_SCHEMA = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in POSITION.fields) + f", `{CORRUPT}` STRING"
 # Text a typed parse produces for a JSON object, array or boolean in a text field.
 _NOT_TEXT = r"^(\{|\[|true$|false$)"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -55,9 +55,21 @@ def needs_recheck(typed: str | Column) -> Column:
     """True when the typed parse may hide a wrong JSON type or a non-object payload."""
     t = _col(typed)
     signs = [t.getField(CORRUPT).isNotNull()] + [t.getField(n).rlike(_NOT_TEXT) for n in TEXT_FIELDS]
+    # Text such as "NaN" reads as a number, too.
+    signs += [F.isnan(t.getField(f.name)) | is_infinite(t.getField(f.name)) for f in POSITION.fields if f.name not in TEXT_FIELDS]
+    signs = [F.coalesce(s, F.lit(False)) for s in signs]
     return F.coalesce(F.greatest(*signs), F.lit(False))
 
 
+def is_infinite(number: Column) -> Column:
+    return F.abs(number) == F.lit(float("inf"))
+
+
+def one_value(text: Column) -> Column:
+    """True for text that is exactly one JSON value: as an array's content it makes one element."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def variant_kind(v: str | Column) -> Column:
     """JSON type of a variant: string, number, boolean, null, object or array."""
     value = _col(v)
@@ -88,17 +100,16 @@ def field_is_bad(kind: Column, text: bool) -> Column:
 
 
 def ends_object(value: str | Column) -> Column:
-    """True when the payload's last non-blank character is ``}``, as a single JSON object's is.
+    """True when the payload holds nothing after its JSON object.
 
-    The raw last byte settles almost every payload; only payloads that do not
-    end in ``}`` are converted and trimmed of JSON white space.
+    A position is a flat object, so almost always its first ``}`` is also the last
+    character; only other payloads are checked for being one value (with a bare
+    ``NaN`` taken as null, since that check knows no such number).
     """
-    raw = _col(value)
-    text = F.btrim(payload_text(raw), F.lit(" \t\r\n"))
+    text = F.btrim(payload_text(value), F.lit(" \t\r\n"))
+    plain = F.regexp_replace(text, r":\s*NaN\b", ":null")
     return F.coalesce(
-        F.when(F.substring(raw, -1, 1) == F.lit(bytearray(b"}")), F.lit(True)).otherwise(
-            F.substring(text, -1, 1) == F.lit("}")
-        ),
+        F.when(F.locate("}", text) == F.length(text), F.lit(True)).otherwise(text.endswith("}") & one_value(plain)),
         F.lit(False),
     )
 
@@ -139,8 +150,10 @@ def variant_fields(p: Column) -> dict[str, Column]:
         v = p.getField(field.name)
         kind = variant_kind(v)
         is_text = field.name in TEXT_FIELDS
-        out[field.name] = text_value(v, kind) if is_text else number_value(v, kind)
-        bad_fields.append(field_is_bad(kind, is_text))
+        value = text_value(v, kind) if is_text else number_value(v, kind)
+        endless = F.lit(False) if is_text else F.coalesce(is_infinite(value), F.lit(False))
+        out[field.name] = F.when(~endless, value)
+        bad_fields.append(field_is_bad(kind, is_text) | endless)
     out["bad_type"] = F.coalesce(F.greatest(*bad_fields), F.lit(False))
     out["malformed"] = F.coalesce(p.getField(CORRUPT).isNotNull(), F.lit(False))
     return out
@@ -156,7 +169,7 @@ def encode_position(
     spacing: str | Column = "spacing",
     speed: str | Column = "speed",
 ) -> Column:
-    """The eight fields as one JSON object text; nulls written out, NaN written as null."""
+    """The eight fields as one JSON object text; nulls written out, NaN and infinite numbers written as null."""
     numbers = {
         "position": _col(position),
         "spacing": _col(spacing),
@@ -168,10 +181,14 @@ def encode_position(
         _col(destination).alias("destination"),
         _col(time).alias("time"),
         _col(link).alias("link"),
-    ] + [F.when(~F.isnan(c), c).cast("float").alias(k) for k, c in numbers.items()]
+    ]
+    for key, number in numbers.items():
+        narrow = number.cast("float")
+        fields.append(F.when(~F.isnan(narrow) & ~is_infinite(narrow), narrow).alias(key))
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def parse_any_json(value: str | Column) -> Column:
     """Schemaless parse of a payload to VARIANT; null when it is not one JSON value."""
-    return F.try_parse_json(payload_text(value))
+    text = payload_text(value)
+    return F.when(one_value(text), F.try_parse_json(text))

@@ -70,9 +70,13 @@ def write_compacted(compacted: DataFrame, target: str) -> str:
 
 def read_compacted(spark: SparkSession, target: str) -> DataFrame:
     path = latest_version_path(spark, target)
-    return spark.read.option("basePath", path).parquet(path).select(*COMPACT_COLUMNS)
+    return spark.read.schema(COMPACT_SCHEMA).parquet(path).select(*COMPACT_COLUMNS)
 
 
+COMPACT_SCHEMA = (
+    "event_time TIMESTAMP, link STRING, time STRING, vcount BIGINT, parts BIGINT, weight BIGINT, vspeed DOUBLE, "
+    "exact BOOLEAN, event_date DATE"
+)
 COMPACT_COLUMNS = ["event_time", "link", "time", "event_date", "vcount", "parts", "weight", "vspeed", "exact"]
 
 
@@ -101,7 +105,7 @@ def backfill_stats_event_time(spark: SparkSession, sf_dir: str, target: str | No
     with scoped_conf(spark, PARQUET_MICROS):
         docs.repartitionByRange("event_date", "event_time", "link", "doc_id").write.partitionBy("event_date").parquet(path)
     cols = ["doc_id", "time", "link", "vcount", "vspeed", "speed_sum", "speed_n", "event_time", "event_date", "time_ok"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(docs.schema).parquet(path).select(*cols)
 
 
 def stats_in_range(spark: SparkSession, target: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:

@@ -22,7 +22,7 @@ from linkflow.operators.messages import (
 )
 from linkflow.schemas import POSITION
 from linkflow.session import job_dir, use_utc
-from linkflow.sources.tables import position_messages
+from linkflow.sources.tables import latest_version_path, new_version_path, path_exists, position_messages
 
 # Names of the fields a position message is expected to carry.
 EXPECTED_KEYS = [f.name for f in POSITION.fields]
@@ -62,9 +62,7 @@ def quarantine_bad_messages(spark: SparkSession, sf_dir: str, target: str | None
     # One pass over the topic: the two tables are the status=clean and
     # status=quarantined folders, each readable on its own.
     rows.write.partitionBy("status").parquet(target)
-    clean = spark.read.parquet(f"{target}/status=clean").withColumn("status", F.lit("clean"))
-    bad = spark.read.parquet(f"{target}/status=quarantined").withColumn("status", F.lit("quarantined"))
-    return clean.unionByName(bad).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(target).select(*QUARANTINE_COLUMNS)
 
 
 REASONS = ["empty", "malformed", "bad_type", "missing_time", "missing_link", "bad_time"]
@@ -207,11 +205,19 @@ def latest_positions(clean: DataFrame) -> DataFrame:
 
 
 def vehicle_last_position(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Current-state table: each vehicle name's latest position, keyed by name."""
+    """Current-state table: each vehicle name's latest position, keyed by name.
+
+    A run on an existing ``target`` replaces the position of every vehicle on the
+    topic and keeps the others; the result is a new version of the table.
+    """
     current = latest_positions(_clean(spark, sf_dir))
     target = target or job_dir(spark, "vehicle_last_position")
-    current.write.parquet(target)
-    return spark.read.parquet(target)
+    if path_exists(spark, target):
+        before = spark.read.schema(current.schema).parquet(latest_version_path(spark, target))
+        current = current.union(before.join(current.select("name"), "name", "left_anti").select(current.columns))
+    path = new_version_path(target)
+    current.write.parquet(path)
+    return spark.read.schema(current.schema).parquet(path)
 
 
 def repeated_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:

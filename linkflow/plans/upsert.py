@@ -2,25 +2,22 @@
 
 The compacted table is versioned (:mod:`linkflow.sources.tables`): an
 upsert writes a new version that adds the increment to every matching
-(event_time, link) key and inserts new keys.  Each version's name carries
-the id of the increment it applied, so applying an increment whose id is
-already in a complete version is a no-op, and a failed write leaves the
-previous version current.
+(event_time, link) key and inserts new keys.  Beside each version lie the ids of
+the stream batches it contains, so a batch is added once however often the job
+runs, and a failed write leaves the previous version current.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.functions import format_day_first
 from linkflow.operators.link_stats import compact
-from linkflow.plans.stats_store import COMPACT_COLUMNS, PARQUET_MICROS, read_compacted
+from linkflow.plans.stats_store import COMPACT_COLUMNS, PARQUET_MICROS, read_compacted, write_compacted
 from linkflow.session import job_dir, scoped_conf, use_utc
-from linkflow.sources.tables import hadoop_fs, link_stat_docs, new_version_path, table_path
-from linkflow.streaming.ingest import IngestPaths, merged_stats, read_stats, start_ingest
+from linkflow.sources.tables import latest_version_path, link_stat_docs, new_version_path, path_exists, table_path
+from linkflow.streaming.ingest import IngestPaths, read_stats, start_ingest
 from linkflow.streaming.sinks import run_to_end
 
 
@@ -73,43 +70,50 @@ def fold_increment(base: DataFrame, increment: DataFrame) -> DataFrame:
     )
 
 
-def _applied(spark: SparkSession, target: str, increment_id: str) -> bool:
-    fs, hpath = hadoop_fs(spark, target)
-    if not fs.exists(hpath):
-        return False
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("version=") and name.endswith(f"-{increment_id}"):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                return True
-    return False
+def _applied(spark: SparkSession, version: str) -> DataFrame:
+    """Ids of the stream batches that a version of the table contains."""
+    target, name = version.rsplit("/", 1)
+    path = f"{target}/_applied/{name}"
+    return spark.read.schema("batch string").parquet(path) if path_exists(spark, path) else spark.createDataFrame([], "batch string")
 
 
-def upsert_increment(spark: SparkSession, target: str, increment: DataFrame, increment_id: str) -> DataFrame:
-    """Merge ``increment`` into the compacted table at ``target`` once; returns the current table."""
-    if not _applied(spark, target, increment_id):
-        merged = fold_increment(read_compacted(spark, target), increment)
-        path = f"{new_version_path(target)}-{increment_id}"
+def upsert_batches(spark: SparkSession, target: str, stats: DataFrame) -> DataFrame:
+    """Add the batches of ``stats`` that the compacted table does not contain yet; returns the current table.
+
+    ``stats`` has the columns of :func:`fold_increment` and ``batch``.  The ids are
+    written before the version they belong to, and count only once that is complete.
+    """
+    applied = _applied(spark, latest_version_path(spark, target))
+    fresh = stats.join(applied, "batch", "left_anti")
+    if not fresh.isEmpty():
+        path = new_version_path(target)
+        contained = applied.union(fresh.select("batch").distinct())
+        contained.coalesce(1).write.parquet(f"{target}/_applied/{path.rsplit('/', 1)[1]}")
+        merged = fold_increment(read_compacted(spark, target), fresh)
         with scoped_conf(spark, PARQUET_MICROS):
             merged.repartitionByRange("event_date", "event_time", "link").write.partitionBy("event_date").parquet(path)
     return read_compacted(spark, target)
 
 
-def increment_id_for(source: str) -> str:
-    return hashlib.sha1(source.encode()).hexdigest()[:16]
+def upsert_increment(spark: SparkSession, target: str, increment: DataFrame, increment_id: str) -> DataFrame:
+    """Add one increment with an id of its own, once."""
+    return upsert_batches(spark, target, increment.withColumn("batch", F.lit(increment_id)))
 
 
-def upsert_link_stats(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
-    """Compact the store, ingest the topic, and fold the topic's statistics into the store."""
-    from linkflow.plans.stats_store import write_compacted
+def upsert_link_stats(
+    spark: SparkSession, sf_dir: str, root: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Ingest what is new on the topic and add its statistics to the compacted store.
 
+    The first run on a ``root`` compacts the stored rows; later ones only add the
+    stream's new batches, so running again changes nothing.
+    """
     use_utc(spark)
     root = root or job_dir(spark, "upsert_link_stats")
     target = f"{root}/compacted"
-    write_compacted(compact(link_stat_docs(spark, sf_dir)), target)
-    topic = table_path(sf_dir, "position_messages")
+    if not path_exists(spark, f"{target}/_ready"):
+        write_compacted(compact(link_stat_docs(spark, sf_dir)), target)
+        spark.range(1).write.parquet(f"{target}/_ready")
     paths = IngestPaths.under(f"{root}/ingest")
-    run_to_end(start_ingest(spark, topic, paths, preview=False))
-    increment = merged_stats(read_stats(spark, paths))
-    return upsert_increment(spark, target, increment, increment_id_for(topic)).select(*COMPACT_COLUMNS)
+    run_to_end(start_ingest(spark, topic or table_path(sf_dir, "position_messages"), paths, preview=False))
+    return upsert_batches(spark, target, read_stats(spark, paths)).select(*COMPACT_COLUMNS)

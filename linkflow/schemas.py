@@ -91,12 +91,12 @@ def require_columns(df: DataFrame, columns: Iterable[str] = ("vcount", "vspeed",
     """Raise ``ValueError`` unless every named column is present; returns ``df``."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
-        raise ValueError(f"The necessary columns are not present: {missing}; available: {df.columns}")
+        raise ValueError(f"missing columns {missing} among {df.columns}")
     return df
 
 
 def require_nonempty(df: DataFrame, what: str = "the specified time range") -> DataFrame:
     """Raise ``ValueError`` when ``df`` has no rows; returns ``df``.  Reads at most one row."""
     if df.isEmpty():
-        raise ValueError(f"No data found within {what}.")
+        raise ValueError(f"no rows in {what}")
     return df

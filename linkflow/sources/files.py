@@ -10,17 +10,20 @@ from linkflow.schemas import TRAJECTORY
 from linkflow.sources.tables import latest_version_path, new_version_path, scan_order
 
 # CSV settings that keep text exactly as stored: no trimming, quotes escaped,
-# null as an empty field and an empty string as "".
+# null as \N, which no quoted text is, and line breaks kept inside quotes.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "quoteAll": "true",
     "escape": '"',
     "encoding": "UTF-8",
 }
 
+ROWS_PER_CSV_FILE = 1_000_000
+
 
 def write_trajectory_csv(traj: DataFrame, target: str) -> str:
     """Write all rows as CSV with a header and no index column; returns the new version folder.
@@ -29,14 +32,15 @@ def write_trajectory_csv(traj: DataFrame, target: str) -> str:
     so an export replaces the previous one without appending to it.
     """
     path = new_version_path(target)
-    traj.select(*[f.name for f in TRAJECTORY.fields]).write.options(**CSV_OPTIONS).csv(path)
+    # A file with line breaks inside fields cannot be split for reading, so files stay small.
+    rows = traj.select(*[f.name for f in TRAJECTORY.fields]).write.option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
+    rows.options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_trajectory_csv(spark: SparkSession, path: str, schema: T.StructType = TRAJECTORY) -> DataFrame:
     """Read CSV by header name (any column order) and cast to the table's types."""
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
-    raw = spark.read.options(**opts).option("emptyValue", "").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -28,7 +28,6 @@ from linkflow.streaming.sinks import (
     run_to_end,
     start_batches,
     write_batch,
-    writer_id,
 )
 
 FIELDS = [f.name for f in POSITION.fields]
@@ -72,14 +71,12 @@ def batch_stats(decoded: DataFrame) -> DataFrame:
 
 
 def ingest_handler(paths: IngestPaths, preview: bool = True):
-    tag_base = writer_id(paths.checkpoint)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = archive_rows(batch).persist()
         try:
             if preview:
                 rows.select(*FIELDS).show(20, truncate=False)
-            tag = batch_tag(tag_base, batch_id)
+            tag = batch_tag(paths.checkpoint, batch_id)
             write_batch(rows, paths.raw, tag, partition_by=("event_date",))
             write_batch(batch_stats(rows), paths.stats, tag, partition_by=("event_date",))
         finally:

@@ -20,7 +20,7 @@ from linkflow.operators.trajectories import publishable
 from linkflow.session import job_dir, use_utc
 from linkflow.sources.tables import scan_order, sim_runs, trajectories
 from linkflow.sources.topic import write_topic
-from linkflow.streaming.sinks import batch_tag, read_batches, write_batch, writer_id
+from linkflow.streaming.sinks import batch_tag, read_batches, write_batch
 
 REPLAY_COLUMNS = ["run_id", "tick", "t", "name", "orig", "dest", "link", "x", "s", "v"]
 REPLAY_SCHEMA = (
@@ -80,7 +80,8 @@ def replay_to_end(query: StreamingQuery, done: threading.Event, timeout_s: float
         if timeout_s is not None:
             timeout_s -= 0.5
             if timeout_s <= 0:
-                break
+                query.stop()
+                raise TimeoutError("the replay did not reach its last tick in time")
     query.stop()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -108,8 +109,6 @@ def replay_run(
         raise ValueError("step must be positive")
     build_replay_store(publishable(trajectories(spark, sf_dir), runs), f"{root}/store")
     out, checkpoint = f"{root}/emitted", f"{root}/_checkpoint"
-    base = writer_id(checkpoint)
-
     def emit(rows: DataFrame, batch_id: int) -> None:
         emitted = rows.select(
             "run_id",
@@ -119,7 +118,7 @@ def replay_run(
             "link",
             F.col("v").cast("float").alias("speed"),
         )
-        write_batch(emitted, out, batch_tag(base, batch_id))
+        write_batch(emitted, out, batch_tag(checkpoint, batch_id))
 
     last_tick = (duration - 1) // step
     query, done = start_replay(spark, f"{root}/store", last_tick, emit, step if pace_s is None else pace_s, checkpoint)
@@ -149,8 +148,6 @@ def publish_live_replay(
     bounds = runs.where(F.col("step") > 0).agg(F.max((F.col("duration") - 1) / F.col("step"))).first()[0]
     last_tick = int(bounds // ticks_per_batch) if bounds is not None else -1
     topic, sent, checkpoint = f"{root}/topic", f"{root}/sent", f"{root}/_checkpoint"
-    base = writer_id(checkpoint)
-
     def emit(rows: DataFrame, batch_id: int) -> None:
         stamped = rows.select(
             "run_id",
@@ -164,8 +161,8 @@ def publish_live_replay(
             F.when(~F.isnan("s"), F.col("s")).cast("float").alias("spacing"),
             F.when(~F.isnan("v"), F.col("v")).cast("float").alias("speed"),
         ).withColumn("value", encode_position())
-        write_batch(stamped, sent, batch_tag(base, batch_id))
-        write_topic(stamped, f"{topic}/batch={batch_tag(base, batch_id)}", order=("run_id", "t"), mode="overwrite")
+        write_batch(stamped, sent, batch_tag(checkpoint, batch_id))
+        write_topic(stamped, f"{topic}/batch={batch_tag(checkpoint, batch_id)}", order=("run_id", "t"), mode="overwrite")
 
     if last_tick >= 0:
         query, done = start_replay(spark, f"{root}/store", last_tick, emit, pace_s, checkpoint)

@@ -1,7 +1,7 @@
 """Exactly-once file sinks for micro-batches and readers that fold them.
 
 Each micro-batch is written under its own ``batch`` partition, named by a
-writer id (stable for the life of a checkpoint) and the batch id, with
+writer id (tied to the life of a checkpoint) and the batch id, with
 dynamic partition overwrite.  A batch retried after a failure replaces its
 own partitions instead of appending again, and a restart from the
 checkpoint never re-runs a committed batch, so every input row is stored
@@ -12,6 +12,7 @@ once.  Keyed tables are kept as these per-batch deltas and folded on read
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkflow.session import scoped_conf
+from linkflow.sources.tables import hadoop_fs, path_exists
 
 BATCH = "batch"
 PARQUET_MICROS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def writer_id(checkpoint: str) -> str:
-    """A short id tied to one checkpoint folder: a new checkpoint never reuses batch names."""
-    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    """A name for one life of a checkpoint folder: the time it was started and its query's id.
 
+    Both come from the query's metadata file, which is there when the first
+    batch runs.  A checkpoint made anew at the same path has another name.
+    Without a query (a handler called by itself) the folder's path stands in.
+    """
+    fs, path = hadoop_fs(SparkSession.active(), f"{checkpoint.rstrip('/')}/metadata")
+    if not fs.exists(path):
+        return f"{0:013d}.{hashlib.sha1(checkpoint.rstrip('/').encode()).hexdigest()[:12]}"
+    query = SparkSession.active().read.text(path.toString()).first()[0]
+    return f"{fs.getFileStatus(path).getModificationTime():013d}.{json.loads(query)['id']}".replace("-", "")
 
-def batch_tag(writer: str, batch_id: int) -> str:
-    return f"{writer}-{batch_id:012d}"
+
+def batch_tag(checkpoint: str, batch_id: int) -> str:
+    return f"{writer_id(checkpoint)}-{batch_id:012d}"
 
 
 def write_batch(df: DataFrame, table: str, tag: str, partition_by: Iterable[str] = ()) -> None:
@@ -46,13 +57,19 @@ def write_batch(df: DataFrame, table: str, tag: str, partition_by: Iterable[str]
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All stored micro-batches of a table, with their ``batch`` tag (empty before the first)."""
-    from linkflow.sources.tables import path_exists
+    """The stored micro-batches of a table, with their ``batch`` tag (empty before the first).
 
+    A table belongs to one stream.  If that was started over with a new
+    checkpoint it reads its source from the beginning again, so only the batches
+    of the newest checkpoint count and the earlier ones are superseded.
+    """
     full = f"{schema}, {BATCH} STRING"
     if not path_exists(spark, table):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(table)
+    rows = spark.read.schema(full).parquet(table)
+    writer = F.substring_index(BATCH, "-", 1)
+    newest = rows.select(F.max(writer)).first()[0]
+    return rows if newest is None else rows.where(F.col(BATCH).startswith(f"{newest}-"))
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -80,13 +97,3 @@ def start_batches(
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def observed_total(query: StreamingQuery, metric: str, field: str) -> int:
-    """Sum of one observed metric over the batches this query run reported."""
-    total = 0
-    for progress in query.recentProgress:
-        row = (progress.get("observedMetrics") or {}).get(metric)
-        if row is not None and row[field] is not None:
-            total += int(row[field])
-    return total

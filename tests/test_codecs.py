@@ -7,8 +7,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from linkflow.functions import parse_bound, parse_day_first
+from linkflow.functions import parse_any_json, parse_bound, parse_day_first
+from linkflow.functions.codecs import encode_position
 from linkflow.operators.messages import classify, decode_messages
+from linkflow.schemas import MESSAGE
 
 # Payloads made up for the test: every kind of damage the decoder must survive.
 CASES = [
@@ -114,3 +116,32 @@ def test_fast_decode_equals_full_type_check(spark, folder):
     slow = variant_fields(F.col("_v"))
     full = parsed.select("partition", "offset", *[slow[f].alias(f) for f in FIELDS], (slow["bad_type"] | slow["malformed"]).alias("bad"))
     assert_same_rows(fast.collect(), full.collect(), folder)
+
+
+def test_payloads_that_are_not_strict_json_are_bad(spark):
+    # Deliberately corrupted payloads, made up for this test.
+    ok = '{"name": "a}b", "speed": NaN}'
+    payloads = {
+        ok: False,
+        '{"name": "a", "speed": "NaN"}': True,
+        '{"name": "a", "speed": "Infinity"}': True,
+        '{"name": "a", "speed": Infinity}': True,
+        "{'name': 'a'}": True,
+        '{"name": "a"} {"name": "b"}': True,
+        '{"name": "a"} x}': True,
+    }
+    rows = [(None, bytearray(p.encode()), "t", 0, i, None, 0) for i, p in enumerate(payloads)]
+    decoded = decode_messages(spark.createDataFrame(rows, MESSAGE)).collect()
+    assert {bytes(r["value"]).decode(): r["bad"] for r in decoded} == payloads
+    assert [r["speed"] for r in decoded if r["speed"] is not None and r["speed"] == r["speed"]] == []
+
+
+def test_tapped_payload_is_one_complete_value(spark):
+    df = spark.createDataFrame([('{"a": 1} x',), ('{"a": 1}',), ("1, 2",), ("",)], "v string")
+    assert [r[0] for r in df.select(parse_any_json("v").isNotNull()).collect()] == [False, True, False, False]
+
+
+def test_endless_numbers_are_written_as_null(spark):
+    df = spark.createDataFrame([(float("inf"), 1e300, 1.5)], "a double, b double, c double")
+    text = df.select(encode_position(*[F.lit("x")] * 5, "a", "b", "c")).first()[0]
+    assert text.endswith('"position":null,"spacing":null,"speed":1.5}')
