@@ -30,7 +30,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pre-tokens that a worker remembers (twice so many at most), and the longest one it keeps.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 REMEMBERED_CHARS = 64
 
 def pack(ids: list[int]) -> bytes:

@@ -160,11 +160,14 @@ def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterable[list[tupl
         yield block
 
 
-FOUND = "n_words long, spans array<struct<first:long,last:long>>, items array<string>"
+# ``clean`` is the text without its spans, null if there are none.
+FOUND = "n_words long, spans array<struct<first:long,last:long>>, items array<string>, clean string"
 
 
 def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id") -> DataFrame:
-    """Add ``n_words``, ``spans`` (hit word positions) and ``items`` (ids as text) to every row.
+    """Add ``n_words``, ``spans`` (hit word positions), ``items`` (ids as text) and ``clean`` to every row.
+
+    ``clean`` is the text with its spans cut out, null where nothing is hit.
 
     A null or empty text has no words and no hits, and so has every text if there
     are no items.  Items with a null id or text are left out; repeated ones count
@@ -180,7 +183,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
             result, _ = store_step(result, "decontamination")
         shared = spark.sparkContext.broadcast(block)
         result = result.withColumn(found, _scan_with(shared)(F.col(text).cast("string"), found))
-    return result.withColumns({c: F.col(found)[c] for c in ("n_words", "spans", "items")}).drop(found)
+    return result.withColumns({c: F.col(found)[c] for c in ("n_words", "spans", "items", "clean")}).drop(found)
 
 
 def _scan_with(shared):
@@ -201,6 +204,7 @@ def _scan_with(shared):
                     "n_words": len(words),
                     "spans": [{"first": a, "last": b} for a, b in spans],
                     "items": sorted(items.union(old["items"])),
+                    "clean": cut_words(content, spans).decode() if spans else None,
                 }
             )
         return pa.array(rows, before.type)
@@ -222,13 +226,6 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array(
-        [t and cut_words(t.encode(), [(s["first"], s["last"]) for s in cut]).decode() for t, cut in rows], pa.string()
-    )
-
-
 def remove_benchmark_text(
     docs: DataFrame, items: DataFrame, text: str = "text", most_covered: float = MOST_COVERED
 ) -> DataFrame:
@@ -243,9 +240,7 @@ def remove_benchmark_text(
     hit = F.size("spans") > 0
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     kept = found.where(~hit | (n_hit <= F.col("n_words") * most_covered))
-    cut = F.arrow_udf(_without_spans, "string")
-    clean = F.when(hit, cut(F.when(hit, F.col("text")), "spans")).otherwise(F.col("text"))
-    return kept.withColumn("text", clean).select(
+    return kept.withColumn("text", F.coalesce("clean", "text")).select(
         *[F.col("text").alias(c) if c == text else F.col("doc")[c].alias(c) for c in columns]
     )
 
