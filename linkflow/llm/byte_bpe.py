@@ -30,7 +30,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pre-tokens that a worker remembers (twice so many at most), and the longest one it keeps.
-REMEMBERED = 250_000
+REMEMBERED = 300_000
 REMEMBERED_CHARS = 64
 
 def pack(ids: list[int]) -> bytes:
@@ -50,6 +50,7 @@ class Codec:
         self.split = regex.compile(PATTERN).findall
         self.recent: dict[str, bytes] = {}  # encoded pre-tokens; full, they become the older ones
         self.older: dict[str, bytes] = {}
+        self.remembered = REMEMBERED
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token."""
@@ -116,7 +117,7 @@ class Codec:
             if ids is None:
                 ids = self.older.get(piece) or pack(self.merge(piece.encode()))
                 if len(piece) <= REMEMBERED_CHARS:
-                    if len(self.recent) >= REMEMBERED:
+                    if len(self.recent) >= self.remembered:
                         self.recent, self.older = {}, self.recent
                     self.recent[piece] = ids
             packed.append(ids)
@@ -146,19 +147,23 @@ def _rank_file(spark: SparkSession, path: str | None):
         return path, spark.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, text: str = "text", ranks: str | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame, text: str = "text", ranks: str | None = None, remembered: int = REMEMBERED
+) -> DataFrame:
     """Add ``token_ids`` (packed little-endian unsigned 32-bit integers) and ``n_tokens``.
 
     ``ranks`` is the path of a vocabulary's rank file, by default the English
     byte-level one in the folder that TOKENIZER_DIR names.  Whole texts are
     encoded, without special tokens; a null text counts as empty and has none.
-    Columns of these names are replaced.
+    Columns of these names are replaced.  ``remembered`` trades a worker's memory
+    for time: so many pre-tokens are not merged again.
     """
     source, data = _rank_file(docs.sparkSession, ranks)
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         own = codec(source, data.value)
+        own.remembered = remembered
         return pa.array([own.encode(t or "") for t in texts.to_pylist()], pa.binary())
 
     packed = docs.withColumn("token_ids", ids(F.col(text).cast("string")))
