@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm.common import short_batches, utf8
+from linkflow.llm.common import short_batches, spare_name, utf8
 from linkflow.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -182,10 +182,37 @@ def decode(tokens: DataFrame, token_ids: str = "token_ids", ranks: str | None =
     return tokens.withColumn("decoded", content(token_ids))
 
 
+def encode_and_decode(
+    docs: DataFrame, text: str = "text", ranks: str | None = None, remembered: int = REMEMBERED
+) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens`` and ``decoded``, as ``decode(encode(docs))`` does.
+
+    Both directions run in one Python function, so a task needs one worker with
+    one vocabulary instead of two.
+    """
+    source, data = _rank_file(docs.sparkSession, ranks)
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        own = codec(source, data.value)
+        own.remembered = remembered
+        ids = [own.encode(t or "") for t in texts.to_pylist()]
+        columns = [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    coded = spare_name(docs, "coded")
+    return (
+        docs.withColumn(coded, both(F.col(text).cast("string")))
+        .withColumns({"token_ids": F.col(coded)["token_ids"], "decoded": F.col(coded)["decoded"]})
+        .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+        .drop(coded)
+    )
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the number of tokens and digests of its ids and of their decoded bytes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return decode(encode(docs)).select(
+    return encode_and_decode(docs).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

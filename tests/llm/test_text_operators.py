@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.testing import assertDataFrameEqual
 
 from linkflow.llm import byte_bpe, class_lm, language_id, toxicity, url_filter
 
@@ -58,7 +59,9 @@ def encoding():
 def test_tokens_equal_the_public_encoder(spark, encoding):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *("".join(rng.choices("abcdeé thn'19\n", k=n)) for n in (3, 40, 900))]
-    df = byte_bpe.decode(byte_bpe.encode(docs_of(spark, texts, n_tokens="old")))
+    docs = docs_of(spark, texts, n_tokens="old")
+    df = byte_bpe.decode(byte_bpe.encode(docs))
+    assertDataFrameEqual(byte_bpe.encode_and_decode(docs).select(df.columns), df)
     for row in df.collect():
         ids = np.frombuffer(row["token_ids"], "<u4").tolist()
         assert ids == encoding[0].encode_ordinary(row["text"] or "")
