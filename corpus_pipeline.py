@@ -16,8 +16,8 @@ from linkflow.llm import byte_bpe, decontamination, language_id, line_dedup, sim
 from linkflow.llm.common import store_step
 from linkflow.sources.tables import read_table
 
-# Pre-tokens that a Python worker remembers: few, since workers of earlier stages are still in memory.
-REMEMBERED = 60_000
+# Pre-tokens that a Python worker remembers: fewer than usual, since workers of earlier stages are still in memory.
+REMEMBERED = 200_000
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with packed token ids; ``text`` is what those ids decode to."""
-    tokens = byte_bpe.decode(byte_bpe.encode(docs, remembered=REMEMBERED))
+    tokens = byte_bpe.encode_and_decode(docs, remembered=REMEMBERED)
     return tokens.withColumn("text", F.col("decoded").cast("string")).drop("decoded")
 
 
