@@ -10,6 +10,7 @@ whole recording.  ``processingTime`` paces the batches; the caller (or
 from __future__ import annotations
 
 import threading
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,14 +149,17 @@ def publish_live_replay(
     bounds = runs.where(F.col("step") > 0).agg(F.max((F.col("duration") - 1) / F.col("step"))).first()[0]
     last_tick = int(bounds // ticks_per_batch) if bounds is not None else -1
     topic, sent, checkpoint = f"{root}/topic", f"{root}/sent", f"{root}/_checkpoint"
+
     def emit(rows: DataFrame, batch_id: int) -> None:
+        # One reading of the clock, so that the topic and the returned rows carry the same stamp.
+        sent_at = F.lit(datetime.now(timezone.utc))
         stamped = rows.select(
             "run_id",
             "t",
             "name",
             F.col("orig").alias("origin"),
             F.col("dest").alias("destination"),
-            format_day_first(F.current_timestamp()).alias("time"),
+            format_day_first(sent_at).alias("time"),
             "link",
             F.when(~F.isnan("x"), F.col("x")).cast("float").alias("position"),
             F.when(~F.isnan("s"), F.col("s")).cast("float").alias("spacing"),
