@@ -80,7 +80,8 @@ def remove_boilerplate(
     )
     key, gone = spare_name(docs, "doc"), spare_name(docs, "lines")
     removed, _ = store_step(removed.toDF(key, gone), "removed-lines")
-    joined = docs.join(removed, docs[doc_id] == removed[key], "left")
+    # The lines to remove grow with the documents, so they are never sent whole to every executor.
+    joined = docs.join(removed.hint("merge"), docs[doc_id] == removed[key], "left")
     is_gone = lambda line: F.array_contains(gone, _line_hash(line)) & (n_words(line) >= min_words)
     kept = F.filter(_lines(F.col(text)), lambda line: ~is_gone(line))
     count = F.size(_lines(F.col(text))) - F.size(kept)
