@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding of texts with a public vocabulary.
 
-A pre-token's merges run in order of rank, leftmost first.  The waiting pairs lie
+A pre-token's merges run in order of rank, leftmost first; many pre-tokens share a run.  The waiting pairs lie
 in buckets, one for each rank, that hold positions in the linked list of parts; a
 two-level bitmap over the ranks finds the next one by its lowest set bit.  A
 merge leaves the neighbours' old entries behind, and they are skipped when their
-turn comes.  So a pre-token of n bytes takes about n steps, however long it is.
+turn comes.  So pre-tokens of n bytes take about n steps, however long each one is.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import os
 import sys
 from array import array
 from heapq import heappop, heappush
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Encoded pre-tokens that a worker remembers (twice so many at most), and the longest one it keeps.
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 64
+# Texts whose new pre-tokens are merged together.
+TEXTS_AT_ONCE = 64
+
 
 def pack(ids: list[int]) -> bytes:
     """Little-endian unsigned 32-bit integers."""
@@ -52,76 +56,98 @@ class Codec:
         self.older: dict[str, bytes] = {}
         self.remembered = REMEMBERED
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        rank_of, n = self.ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        stop = list(range(1, n + 1))  # a part begins at its position and ends here
-        before = list(range(-1, n - 1))
-        waits = [rank_of(piece[i : i + 2]) for i in range(n - 1)]  # rank of the pair that begins here
-        waits.append(None)
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each pre-token; all share one queue, and no pair crosses from one to the next."""
+        rank_of, data = self.ranks.get, b"".join(pieces)
+        starts = list(accumulate(map(len, pieces), initial=0))
+        stop = list(range(1, len(data) + 1))  # a part begins at its position and ends here
+        before = list(range(-1, len(data)))
+        for start in starts:
+            before[start] = -1
+        waits: list[int | None] = [None] * len(data)  # rank of the pair that begins here
 
         # Positions by rank, and which ranks have any: a bit for each rank in words of 256, a bit for each word.
         buckets: dict[int, list[int]] = {}
         words: dict[int, int] = {}
         top = 0
-        fresh = [(rank, i) for i, rank in enumerate(waits) if rank is not None]
-        while True:
-            for rank, i in fresh:
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    word = rank >> 8
-                    words[word] = words.get(word, 0) | 1 << (rank & 255)
-                    top |= 1 << word
-            if not top:
-                break
+
+        def enqueue(rank: int, i: int) -> None:
+            nonlocal top
+            waits[i] = rank
+            if rank in buckets:
+                heappush(buckets[rank], i)
+            else:
+                buckets[rank] = [i]
+                word = rank >> 8
+                words[word] = words.get(word, 0) | 1 << (rank & 255)
+                top |= 1 << word
+
+        for i in range(len(data) - 1):
+            if before[i + 1] >= 0 and (rank := rank_of(data[i : i + 2])) is not None:
+                enqueue(rank, i)
+        while top:
             word = (top & -top).bit_length() - 1
-            bits = words[word]
-            lowest = bits & -bits
-            rank = (word << 8) + lowest.bit_length() - 1
-            i = heappop(buckets[rank])
-            if not buckets[rank]:
+            lowest = words[word] & -words[word]
+            rank = soonest = (word << 8) + lowest.bit_length() - 1
+            bucket = buckets[rank]
+            while bucket and soonest >= rank:
+                i = heappop(bucket)
+                if waits[i] != rank:  # left behind by another merge
+                    continue
+                middle = stop[i]
+                end = stop[i] = stop[middle]
+                waits[i] = waits[middle] = None
+                if before[end] >= 0:
+                    before[end] = i
+                    if (new := rank_of(data[i : stop[end]])) is not None:
+                        enqueue(new, i)
+                        soonest = min(soonest, new)
+                if (left := before[i]) >= 0:
+                    waits[left] = None
+                    if (new := rank_of(data[left:end])) is not None:
+                        enqueue(new, left)
+                        soonest = min(soonest, new)
+            if not bucket:
                 del buckets[rank]
-                words[word] = bits ^ lowest
-                if bits == lowest:
-                    top &= top - 1
-            fresh = []
-            if waits[i] != rank:  # left behind by another merge
-                continue
-            middle = stop[i]
-            end = stop[i] = stop[middle]
-            waits[i] = waits[middle] = None
-            if end < n:
-                before[end] = i
-                if (new := rank_of(piece[i : stop[end]])) is not None:
-                    waits[i] = new
-                    fresh.append((new, i))
-            if (left := before[i]) >= 0:
-                waits[left] = new = rank_of(piece[left:end])
-                if new is not None:
-                    fresh.append((new, left))
-        ids, i = [], 0
-        while i < n:
-            ids.append(self.ranks[piece[i : stop[i]]])
-            i = stop[i]
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text, packed as little-endian unsigned 32-bit integers."""
+                words[word] ^= lowest
+                if not words[word]:
+                    top ^= 1 << word
+
+        packed = []
+        for i, end in pairwise(starts):
+            ids = []
+            while i < end:
+                ids.append(self.ranks[data[i : stop[i]]])
+                i = stop[i]
+            packed.append(pack(ids))
+        return packed
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Put the ids of all these pre-tokens among the recent ones."""
+        if len(self.recent) >= self.remembered:
+            self.recent, self.older = {}, self.recent
+        unmerged = []
+        for piece in pieces.difference(self.recent):
+            if (ids := self.older.get(piece)) is not None:
+                self.recent[piece] = ids
+            elif (whole := self.ranks.get(piece.encode())) is not None:
+                self.recent[piece] = pack([whole])
+            else:
+                unmerged.append(piece)
+        self.recent.update(zip(unmerged, self.merge([piece.encode() for piece in unmerged])))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, packed as little-endian unsigned 32-bit integers."""
         packed = []
-        for piece in self.split(text):
-            ids = self.recent.get(piece)
-            if ids is None:
-                ids = self.older.get(piece) or pack(self.merge(piece.encode()))
-                if len(piece) <= REMEMBERED_CHARS:
-                    if len(self.recent) >= self.remembered:
-                        self.recent, self.older = {}, self.recent
-                    self.recent[piece] = ids
-            packed.append(ids)
-        return b"".join(packed)
+        for begin in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [self.split(text) for text in texts[begin : begin + TEXTS_AT_ONCE]]
+            pieces = set().union(*split)
+            self._learn(pieces)
+            packed += [b"".join(map(self.recent.__getitem__, own)) for own in split]
+            for piece in pieces:
+                if len(piece) > REMEMBERED_CHARS:
+                    del self.recent[piece]
+        return packed
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
@@ -164,7 +190,7 @@ def encode(
     def ids(texts: pa.Array) -> pa.Array:
         own = codec(source, data.value)
         own.remembered = remembered
-        return pa.array([own.encode(t or "") for t in texts.to_pylist()], pa.binary())
+        return pa.array(own.encode([t or "" for t in texts.to_pylist()]), pa.binary())
 
     packed = docs.withColumn("token_ids", ids(F.col(text).cast("string")))
     return packed.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
@@ -196,7 +222,7 @@ def encode_and_decode(
     def both(texts: pa.Array) -> pa.Array:
         own = codec(source, data.value)
         own.remembered = remembered
-        ids = [own.encode(t or "") for t in texts.to_pylist()]
+        ids = own.encode([t or "" for t in texts.to_pylist()])
         columns = [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())]
         return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 

@@ -70,8 +70,18 @@ def test_tokens_equal_the_public_encoder(spark, encoding):
 
 def test_repeated_merges_go_from_the_left(encoding):
     codec = byte_bpe.Codec(encoding[1])
-    for piece in ("aaaaaaa", "ababababa", "xyxyxyx" * 40):
-        assert codec.merge(piece.encode()) == encoding[0].encode_ordinary(piece)
+    pieces = ["aaaaaaa", "ababababa", "xyxyxyx" * 40, "th", "er"]
+    expected = [byte_bpe.pack(encoding[0].encode_ordinary(piece)) for piece in pieces]
+    assert codec.merge([piece.encode() for piece in pieces]) == expected
+    assert [codec.merge([piece.encode()]) for piece in pieces] == [[ids] for ids in expected]
+    assert codec.merge([]) == []
+
+
+def test_forgotten_pretokens_are_encoded_again(encoding):
+    codec = byte_bpe.Codec(encoding[1])
+    codec.remembered = 3
+    texts = ["abcxyz qqzzk", "zxzx" * 30, "", "qqzzk abcxyz 🎈é"] * 50
+    assert codec.encode(texts) == [byte_bpe.pack(encoding[0].encode_ordinary(text)) for text in texts]
 
 
 def test_language_is_found_from_text_markup_and_host(spark):
