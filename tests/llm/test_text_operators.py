@@ -171,6 +171,21 @@ def test_class_probabilities_add_up_to_one(spark):
     assert all(0 < share < 1 for share in emitted.values())  # the rest is left for unseen words
 
 
+def test_rare_words_have_classes_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "FREQUENT_WORDS", 14)
+    monkeypatch.setattr(class_lm, "CORE_WORDS", 14)
+    rng = random.Random(9)
+    nouns, verbs = ([f"{kind}{i}xx" for i in range(40)] for kind in "nv")  # made-up words with one ending
+    texts = [f"the {rng.choice(nouns)} will {rng.choice(verbs)} the {rng.choice(nouns)} will {rng.choice(verbs)}" for _ in range(400)]
+    model, words = class_lm.learn(docs_of(spark, texts).select("text"))
+    of = {bytes(r["word"]).decode(): r["class"] for r in words.collect()}
+    assert set(of) == {w for t in texts for w in t.split()}
+    assert not {of[w] for w in nouns} & {of[w] for w in verbs}
+    right, wrong = f"the {nouns[0]} will {verbs[0]}", f"the {verbs[0]} will {nouns[0]}"
+    scores = class_lm.score_texts(docs_of(spark, [right, wrong]), model, words, "doc_id").orderBy("doc_id").collect()
+    assert scores[0]["base_score"] == pytest.approx(scores[1]["base_score"]) and scores[0]["score"] > scores[1]["score"] + 2
+
+
 def test_exchange_finds_alternating_classes():
     kind = np.array([0, 1, 0, 0, 1, 1, 1, 1])  # two kinds of words that take turns
     of = class_lm.exchange(5.0 * (kind[:, None] != kind), classes=2)
