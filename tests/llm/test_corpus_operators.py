@@ -110,6 +110,13 @@ def test_boilerplate_lines_go_but_for_one_copy(spark):
     assert line_dedup.remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_short_boilerplate_lines_go_from_more_sites_on(spark):
+    rows = [(i, f"text {i}\n\nAll rights reserved.\n{'On three.' if i < 3 else ''}", f"s{i}") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert got == {0: rows[0][1], 1: "text 1\n\nOn three.", 2: "text 2\n\nOn three.", 3: "text 3\n\n"}
+
+
 def naive_hits(words, items, window=10):
     hit, met = set(), set()
     for item, content in items:
