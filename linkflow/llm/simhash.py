@@ -209,7 +209,16 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Documents without their near-duplicates: the smallest ``doc_id`` of each group stays."""
-    group = spare_name(docs, "component_id")
-    groups = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups.withColumnRenamed("doc_id", group), F.col("doc_id") == F.col(group), "left_semi")
+    """Documents without their near-duplicates: one row of each group stays.
+
+    It is a row with the group's smallest ``doc_id``; rows without an id come last.
+    Rows are told apart by a key of their own, stored with them, so ids may be
+    null or repeated.
+    """
+    key = spare_name(docs, "row")
+    stored, _ = store_step(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    rows = stored.select(F.col(key).alias("row"), "doc_id")
+    groups = near_duplicates(stored, doc_id=key).select(F.col(key).alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))
+    kept = groups.join(rows, "row").groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(key))
+    return stored.join(kept, key, "left_semi").select(docs.columns)

@@ -67,6 +67,13 @@ def test_near_duplicates_keep_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(300)) for w in "wv")
+    rows = [(2, text), (2, text), (2, f"{text} end"), (5, text), (None, "a text of its own"), (None, other), (None, other)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((str(r["doc_id"]), r["text"][:2]) for r in kept.collect()) == [("2", "w0"), ("None", "a "), ("None", "v0")]
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(30, 8))
