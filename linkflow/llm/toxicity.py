@@ -11,7 +11,7 @@ weights and pattern weights are learned from labelled texts.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import product
@@ -26,6 +26,8 @@ from linkflow.sources.tables import read_table
 
 # Labelled texts to learn from (about this many, picked by the hash of the id).
 TRAIN_ROWS = 20_000
+# Parts of them; the clauses of each are read with the hostile words of the others.
+FOLDS = 5
 # A word or stem is hostile if texts with it are toxic this much more often, and at least so many are.
 LEAST_LOG_ODDS = 2.5
 LEAST_TEXTS = 5
@@ -106,19 +108,35 @@ class Grammar:
 
 
 def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts each word and stem stands."""
-    counts = (Counter(), Counter())
+    """In how many toxic and other texts of each fold each word and stem stands."""
+    counts: defaultdict[tuple[int, int], Counter[str]] = defaultdict(Counter)
     for batch in batches:
-        for text, toxic in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
+        for text, toxic, fold in zip(utf8(batch.column(0)), *(c.to_pylist() for c in batch.columns[1:])):
             words = set(_WORD.findall(text.decode().lower()))
-            counts[toxic].update(words | {w[:n] + "*" for w in words for n in STEM_CHARS if n <= len(w)})
-    for toxic, own in enumerate(counts):
+            counts[toxic, fold].update(words | {w[:n] + "*" for w in words for n in STEM_CHARS if n <= len(w)})
+    for (toxic, fold), own in counts.items():
         yield pa.RecordBatch.from_arrays(
-            [pa.array(own.keys(), pa.string()), pa.array([toxic] * len(own)), pa.array(own.values(), pa.int64())],
-            names=["stem", "toxic", "n"],
+            [pa.array(own.keys(), pa.string()), *(pa.array([x] * len(own)) for x in (toxic, fold)), pa.array(own.values(), pa.int64())],
+            names=["stem", "toxic", "fold", "n"],
         )
 
 
+def _hostile_words(sample: DataFrame) -> list[dict[str, float]]:
+    """Hostile words and stems with their log odds: by the texts outside each fold, and last by all texts."""
+    texts = {(r["toxic"], r["fold"]): r["count"] for r in sample.groupBy("toxic", "fold").count().collect()}
+    stems = sample.mapInArrow(_stems, "stem string, toxic long, fold long, n long")
+
+    def odds(left_out: int) -> Column:
+        bad, good = (F.sum(F.when((F.col("toxic") == t) & (F.col("fold") != left_out), F.col("n")).otherwise(0)) for t in (1, 0))
+        n_bad, n_good = (sum(n for (toxic, fold), n in texts.items() if toxic == t and fold != left_out) for t in (1, 0))
+        found = F.log((bad + 0.5) / (n_bad + 1)) - F.log((good + 0.5) / (n_good + 1))
+        return F.when((bad >= LEAST_TEXTS) & (found >= LEAST_LOG_ODDS), found).alias(f"without_{left_out}")
+
+    columns = [odds(i) for i in range(FOLDS + 1)]
+    found = stems.groupBy("stem").agg(*columns).dropna("all", subset=[f"without_{i}" for i in range(FOLDS + 1)]).collect()
+    return [{r["stem"]: r[i + 1] for r in found if r[i + 1] is not None} for i in range(FOLDS + 1)]
+
+
 def _fit_weights(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 30) -> list[float]:
     """Logistic regression by Newton's method; patterns never lower a score."""
     x = np.hstack([np.ones((len(x), 1)), x])
@@ -134,8 +152,9 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int
 def learn_grammar(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> Grammar:
     """Learn from rows with a text and a label of 0 or 1.
 
-    One half of a bounded sample teaches the hostile words, the other half how
-    much each clause pattern means.  Without both labels nothing is hostile.
+    All texts of a bounded sample teach the hostile words.  How much each clause
+    pattern means is learned from the same texts, each read with the hostile words
+    that the other folds teach.  Without both labels nothing is hostile.
     """
     short_batches(labelled.sparkSession)
     rows = labelled.select(
@@ -143,28 +162,20 @@ def learn_grammar(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text
     ).where("text is not null and toxic in (0, 1)")
     n = rows.count()
     sample = rows.where(F.pmod("draw", F.lit(1_000_003)) < min(1.0, TRAIN_ROWS / max(n, 1)) * 1_000_003)
-    part = F.pmod(F.shiftright("draw", 20), F.lit(2))
-    words, clauses = (sample.where(part == i).select("text", "toxic") for i in (0, 1))
+    sample = sample.select("text", "toxic", F.pmod(F.shiftright("draw", 20), F.lit(FOLDS)).cast("int").alias("fold"))
 
-    texts = {r[0]: r[1] for r in words.groupBy("toxic").count().collect()}
-    if len(texts) < 2:
+    if sample.select("toxic").distinct().count() < 2:
         return Grammar({}, [-4.0] + [1.0] * len(PATTERNS))
-    count = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
-    stems = words.mapInArrow(_stems, "stem string, toxic long, n long").groupBy("stem").agg(count(1).alias("bad"), count(0).alias("good"))
-    odds = F.log((F.col("bad") + 0.5) / (texts[1] + 1)) - F.log((F.col("good") + 0.5) / (texts[0] + 1))
-    hostile = stems.where((F.col("bad") >= LEAST_TEXTS) & (odds >= LEAST_LOG_ODDS)).select("stem", odds)
-    grammar = Grammar({r[0]: r[1] for r in hostile.collect()})
-
-    shared = labelled.sparkSession.sparkContext.broadcast(grammar)
-
-    def patterns(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.patterns(t).tolist() for t in texts.to_pylist()], pa.list_(pa.float64()))
-
-    found = clauses.select(F.arrow_udf(patterns, "array<double>")("text").alias("x"), "toxic").collect()
-    if found:
-        x, y = np.array([r["x"] for r in found]), np.array([r["toxic"] for r in found], float)
-        grammar.weights = _fit_weights(x, y)
-    return grammar
+    *others, hostile = _hostile_words(sample)
+    shared = labelled.sparkSession.sparkContext.broadcast([Grammar(words) for words in others])
+
+    def patterns(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        found = [shared.value[fold].patterns(t).tolist() for t, fold in zip(texts.to_pylist(), folds.to_pylist())]
+        return pa.array(found, pa.list_(pa.float64()))
+
+    found = sample.select(F.arrow_udf(patterns, "array<double>")("text", "fold").alias("x"), "toxic").collect()
+    x, y = np.array([r["x"] for r in found]), np.array([r["toxic"] for r in found], float)
+    return Grammar(hostile, _fit_weights(x, y))
 
 
 def score_texts(df: DataFrame, grammar: Grammar, text: str = "text") -> DataFrame:

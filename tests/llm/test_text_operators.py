@@ -139,6 +139,13 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity.learn_grammar(labelled.limit(0)).score("vexo") < 0.5
 
 
+def test_few_toxic_texts_are_enough_to_learn_a_word(spark):
+    rows = [(i, f"ano eri {'ola' if i % 4 else 'vexo'} uti", int(i % 4 == 0)) for i in range(400)]  # made-up words
+    rows += [(i, "deri zuvo kano", 1) for i in range(400, 400 + toxicity.LEAST_TEXTS)]
+    grammar = toxicity.learn_grammar(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert grammar.score("kuti zuvo") > 0.5 > grammar.score("kuti ola")
+
+
 def test_class_model_scores(spark):
     texts = ["The cat sat", "the dog sat", None, "", "a cat ran " * 30, "the cat sat"]
     held = ["the unseen sat", *ODD_TEXTS]
