@@ -26,6 +26,7 @@ from linkflow.schemas import TRAJECTORY, TRIP_END, WAITING, require_nonempty
 from linkflow.session import job_dir, use_utc
 from linkflow.sources.tables import road_links, scan_order, sim_runs, sized_broadcast, trajectories
 from linkflow.sources.topic import write_topic
+from linkflow.streaming.replay import replay_run
 
 TOPIC = "vehicle_positions"
 TRAJECTORY_COLUMNS = [f.name for f in TRAJECTORY.fields]
@@ -196,20 +197,9 @@ def split_tick_snapshots(
     return read_snapshots(spark, target)
 
 
-def replay_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows each tick's micro-batch holds when a run is replayed, with the batch index.
-
-    The paced stream itself is :func:`linkflow.streaming.replay.replay_run`.
-    """
-    rows = _published(spark, sf_dir)
-    return rows.select(
-        "run_id",
-        (F.col("t") / F.col("step")).cast("long").alias("batch_index"),
-        "t",
-        "name",
-        "link",
-        F.col("v").cast("float").alias("speed"),
-    )
+def replay_ticks(spark: SparkSession, sf_dir: str, root: str | None = None, pace_s: float = 0.0) -> DataFrame:
+    """Replay all runs as a stream of one micro-batch per tick; returns its rows with the batch index."""
+    return replay_run(spark, sf_dir, root=root, pace_s=pace_s)
 
 
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import threading
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from linkflow.functions import encode_position, format_day_first
 from linkflow.operators.trajectories import publishable
 from linkflow.session import job_dir, use_utc
-from linkflow.sources.tables import scan_order, sim_runs, trajectories
+from linkflow.sources.tables import path_exists, scan_order, sim_runs, trajectories
 from linkflow.sources.topic import write_topic
-from linkflow.streaming.sinks import batch_tag, read_batches, write_batch
+from linkflow.streaming.sinks import read_batches, write_batch, writer_id
 
 REPLAY_COLUMNS = ["run_id", "tick", "t", "name", "orig", "dest", "link", "x", "s", "v"]
 REPLAY_SCHEMA = (
@@ -30,9 +31,9 @@ REPLAY_SCHEMA = (
 )
 
 
-def build_replay_store(published: DataFrame, target: str, ticks_per_batch: int = 1) -> None:
-    """Store published rows by tick index (t / step, grouped ``ticks_per_batch`` at a time)."""
-    tick = (F.col("t") / F.col("step") / F.lit(ticks_per_batch)).cast("long")
+def build_replay_store(published: DataFrame, target: str) -> None:
+    """Store published rows by tick index (t / step)."""
+    tick = (F.col("t") / F.col("step")).cast("long")
     rows = published.withColumn("tick", tick).withColumn("_seq", scan_order())
     # Range partitioning with the scan order as last key splits a crowded tick over tasks.
     rows = rows.repartitionByRange("tick", "run_id", "t", "_seq").sortWithinPartitions("tick", "run_id", "t", "_seq")
@@ -47,16 +48,22 @@ def start_replay(
     pace_s: float,
     checkpoint: str,
 ) -> tuple[StreamingQuery, threading.Event]:
-    """Emit tick 0, 1, ... of the store, one per trigger; sets the event after ``last_tick``."""
+    """Emit tick 0, 1, ... of the store, one per trigger; sets the event after ``last_tick``.
+
+    ``emit`` gets a tick's rows and the tag of its micro-batch; ticks without rows are passed over.
+    """
     done = threading.Event()
+    writer = cache(lambda: writer_id(checkpoint))
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def handle(_: DataFrame, batch_id: int) -> None:
         if batch_id > last_tick:
             done.set()
             return
-        rows = batch_store(spark, store).where(F.col("tick") == F.lit(batch_id))
-        emit(rows, batch_id)
+        # Only this tick's folder is listed, however long the recording is.
+        if path_exists(spark, f"{store}/tick={batch_id}"):
+            rows = spark.read.schema(REPLAY_SCHEMA).option("basePath", store).parquet(f"{store}/tick={batch_id}")
+            emit(rows, f"{writer()}-{batch_id:012d}")
         if batch_id == last_tick:
             done.set()
 
@@ -69,10 +76,6 @@ def start_replay(
     return query, done
 
 
-def batch_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(REPLAY_SCHEMA).parquet(store)
-
-
 def replay_to_end(query: StreamingQuery, done: threading.Event, timeout_s: float | None = None) -> None:
     """Wait until the last tick was emitted (or the query failed), then stop the query."""
     while not done.wait(0.5):
@@ -88,29 +91,40 @@ def replay_to_end(query: StreamingQuery, done: threading.Event, timeout_s: float
         raise RuntimeError(str(query.exception()))
 
 
+def _last_tick(runs: DataFrame) -> int:
+    """The last tick index of the longest run; -1 without runs."""
+    last = runs.where("step > 0").agg(F.max(F.floor((F.col("duration") - 1) / F.col("step")))).first()[0]
+    return -1 if last is None else int(last)
+
+
 def replay_run(
     spark: SparkSession,
     sf_dir: str,
-    run_id: int,
+    run_id: int | None = None,
     root: str | None = None,
     pace_s: float | None = None,
 ) -> DataFrame:
     """Replay one run at one tick per ``step`` seconds (or ``pace_s``); returns the emitted rows.
 
+    Without ``run_id`` all runs are replayed side by side, at the smallest step.
     Output rows carry ``batch_index``; batches are emitted in increasing order.
     """
     use_utc(spark)
     root = root or job_dir(spark, "replay_run")
-    runs = sim_runs(spark, sf_dir).where(F.col("run_id") == F.lit(run_id))
-    meta = runs.select("duration", "step").first()
-    if meta is None:
+    runs = sim_runs(spark, sf_dir)
+    if run_id is None:
+        runs = runs.where("step > 0")
+    else:
+        runs = runs.where(F.col("run_id") == F.lit(run_id))
+    step = runs.agg(F.min("step")).first()[0]
+    if step is None and run_id is not None:
         raise ValueError(f"run {run_id} is not recorded")
-    duration, step = int(meta["duration"]), int(meta["step"])
-    if step <= 0:
+    if step is not None and step <= 0:
         raise ValueError("step must be positive")
     build_replay_store(publishable(trajectories(spark, sf_dir), runs), f"{root}/store")
     out, checkpoint = f"{root}/emitted", f"{root}/_checkpoint"
-    def emit(rows: DataFrame, batch_id: int) -> None:
+
+    def emit(rows: DataFrame, tag: str) -> None:
         emitted = rows.select(
             "run_id",
             F.col("tick").alias("batch_index"),
@@ -119,11 +133,12 @@ def replay_run(
             "link",
             F.col("v").cast("float").alias("speed"),
         )
-        write_batch(emitted, out, batch_tag(checkpoint, batch_id))
+        write_batch(emitted, out, tag)
 
-    last_tick = (duration - 1) // step
-    query, done = start_replay(spark, f"{root}/store", last_tick, emit, step if pace_s is None else pace_s, checkpoint)
-    replay_to_end(query, done)
+    last_tick = _last_tick(runs)
+    if last_tick >= 0:
+        query, done = start_replay(spark, f"{root}/store", last_tick, emit, step if pace_s is None else pace_s, checkpoint)
+        replay_to_end(query, done)
     schema = "run_id BIGINT, batch_index BIGINT, t BIGINT, name STRING, link STRING, speed FLOAT"
     return read_batches(spark, out, schema).drop("batch")
 
@@ -132,25 +147,23 @@ def publish_live_replay(
     spark: SparkSession,
     sf_dir: str,
     root: str | None = None,
-    pace_s: float = 0.0,
-    ticks_per_batch: int = 240,
+    pace_s: float = 1.0,
 ) -> DataFrame:
     """Publish every run tick by tick, stamping each row with the wall clock at send time.
 
-    ``pace_s`` seconds pass between sends; ``ticks_per_batch`` ticks go out
-    together (1 with ``pace_s`` equal to the step reproduces a real-time
-    publisher).  Returns the sent messages with their send stamp.
+    ``pace_s`` seconds pass between ticks; the step reproduces a real-time
+    publisher.  Stamps are in whole seconds, so ticks sent faster than one a second
+    can share one.  Returns the sent messages with their send stamp.
     """
     use_utc(spark)
     root = root or job_dir(spark, "publish_live_replay")
     runs = sim_runs(spark, sf_dir)
     published = publishable(trajectories(spark, sf_dir), runs)
-    build_replay_store(published, f"{root}/store", ticks_per_batch)
-    bounds = runs.where(F.col("step") > 0).agg(F.max((F.col("duration") - 1) / F.col("step"))).first()[0]
-    last_tick = int(bounds // ticks_per_batch) if bounds is not None else -1
+    build_replay_store(published, f"{root}/store")
+    last_tick = _last_tick(runs)
     topic, sent, checkpoint = f"{root}/topic", f"{root}/sent", f"{root}/_checkpoint"
 
-    def emit(rows: DataFrame, batch_id: int) -> None:
+    def emit(rows: DataFrame, tag: str) -> None:
         # One reading of the clock, so that the topic and the returned rows carry the same stamp.
         sent_at = F.lit(datetime.now(timezone.utc))
         stamped = rows.select(
@@ -165,8 +178,8 @@ def publish_live_replay(
             F.when(~F.isnan("s"), F.col("s")).cast("float").alias("spacing"),
             F.when(~F.isnan("v"), F.col("v")).cast("float").alias("speed"),
         ).withColumn("value", encode_position())
-        write_batch(stamped, sent, batch_tag(checkpoint, batch_id))
-        write_topic(stamped, f"{topic}/batch={batch_tag(checkpoint, batch_id)}", order=("run_id", "t"), mode="overwrite")
+        write_batch(stamped, sent, tag)
+        write_topic(stamped, f"{topic}/batch={tag}", order=("run_id", "t"), mode="overwrite")
 
     if last_tick >= 0:
         query, done = start_replay(spark, f"{root}/store", last_tick, emit, pace_s, checkpoint)

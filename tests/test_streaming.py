@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from linkflow.operators.link_stats import link_stats
 from linkflow.operators.messages import decode_messages
+from linkflow.plans import recordings
 from linkflow.plans import topic as topic_jobs
 from linkflow.sources.tables import position_messages, table_path
 from linkflow.sources.topic import read_topic_stream
 from linkflow.streaming import jobs
 from linkflow.streaming.ingest import IngestPaths, ingest_handler, merged_stats, read_raw, read_stats, start_ingest
-from linkflow.streaming.replay import replay_run
+from linkflow.streaming.replay import publish_live_replay, replay_run
 from linkflow.streaming.sinks import run_to_end
 from tests.compare import assert_same_rows
 from tests.tables import UTC, road, run, write_tables
@@ -126,6 +127,21 @@ def test_replay_emits_ticks_in_order(spark, scratch):
     assert order == sorted(order)
 
 
+def test_every_tick_is_sent_on_its_own(spark, scratch):
+    start = dt.datetime(2024, 6, 30, tzinfo=UTC)
+    rows = [(i, "0", 5, "E1", "W1", t, "E1I4", 10.0 * t, 100.0, 50.0) for i in (1, 2) for t in (0, 5, 10, 20)]
+    runs = [run(1, start, 25, 5), run(2, start, 15, 5)]
+    folder = write_tables(spark, f"{scratch}/tables", trajectories=rows, sim_runs=runs, road_links=[road("E1I4")])
+    ticks = recordings.replay_ticks(spark, folder, root=f"{scratch}/ticks")
+    assert sorted((r["batch_index"], r["run_id"]) for r in ticks.collect()) == [(0, 1), (0, 2), (1, 1), (1, 2), (2, 1), (2, 2), (4, 1)]
+    batches = spark.read.parquet(f"{scratch}/ticks/emitted").groupBy("batch").agg(F.collect_set("t").alias("t")).orderBy("batch")
+    assert [r["t"] for r in batches.collect()] == [[0], [5], [10], [20]]
+    sent = publish_live_replay(spark, folder, root=f"{scratch}/live").collect()
+    assert len({r["time"] for r in sent}) == len({(r["t"], r["time"]) for r in sent}) == 4
+    topic = spark.read.parquet(f"{scratch}/live/topic").collect()
+    assert sorted(bytes(r["value"]).decode() for r in topic) == sorted(r["value"] for r in sent)
+
+
 def test_alert_is_withdrawn_when_later_rows_raise_the_speed(spark, scratch):
     # Made-up messages: three slow platoons on E1I4 at one instant, then two fast ones later.
     def record(offset, speed):
