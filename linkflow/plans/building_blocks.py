@@ -22,7 +22,7 @@ from linkflow.session import job_dir, use_utc
 from linkflow.sources.tables import link_stat_docs, position_messages, sim_runs, table_path, trajectories
 from linkflow.sources.topic import read_topic_stream
 from linkflow.streaming.ingest import IngestPaths, read_raw, read_stats, start_ingest
-from linkflow.streaming.sinks import batch_tag, read_batches, run_to_end, start_batches, write_batch
+from linkflow.streaming.sinks import StreamTable, run_to_end, start_batches
 
 FIELDS = [f.name for f in POSITION.fields]
 
@@ -56,12 +56,9 @@ def topic_stream_source(spark: SparkSession, sf_dir: str, root: str | None = Non
     use_utc(spark)
     root = root or job_dir(spark, "topic_stream_source")
     stream = read_topic_stream(spark, table_path(sf_dir, "position_messages"))
-    checkpoint = f"{root}/_checkpoint"
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/records", batch_tag(checkpoint, batch_id))
-
-    run_to_end(start_batches(stream, handle, checkpoint))
-    return read_batches(spark, f"{root}/records", RECORD_SCHEMA).drop("batch")
+    table = StreamTable(f"{root}/records", RECORD_SCHEMA)
+    run_to_end(start_batches(stream, table.write, [table], f"{root}/_checkpoint"))
+    return table.read(spark).drop("batch")
 
 
 def raw_append_sink(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 The compacted table is versioned (:mod:`linkflow.sources.tables`): an
 upsert writes a new version that adds the increment to every matching
 (event_time, link) key and inserts new keys.  Beside each version lie the ids of
-the stream batches it contains, so a batch is added once however often the job
-runs, and a failed write leaves the previous version current.
+the increments and the offsets of the messages it contains.  So each is added once,
+however often the job runs and whichever stream stored the messages, and a failed
+write leaves the previous version current.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from linkflow.operators.link_stats import compact
 from linkflow.plans.stats_store import COMPACT_COLUMNS, PARQUET_MICROS, read_compacted, write_compacted
 from linkflow.session import job_dir, scoped_conf, use_utc
 from linkflow.sources.tables import latest_version_path, link_stat_docs, new_version_path, path_exists, table_path
-from linkflow.streaming.ingest import IngestPaths, read_stats, start_ingest
-from linkflow.streaming.sinks import run_to_end
+from linkflow.streaming.ingest import IngestPaths, batch_stats, start_ingest
+from linkflow.streaming.offsets import RANGES, merge_ranges, not_within, offset_ranges
+from linkflow.streaming.sinks import StreamTable, run_to_end
 
 
 def fold_increment(base: DataFrame, increment: DataFrame) -> DataFrame:
@@ -70,34 +72,46 @@ def fold_increment(base: DataFrame, increment: DataFrame) -> DataFrame:
     )
 
 
-def _applied(spark: SparkSession, version: str) -> DataFrame:
-    """Ids of the stream batches that a version of the table contains."""
-    target, name = version.rsplit("/", 1)
-    path = f"{target}/_applied/{name}"
-    return spark.read.schema("batch string").parquet(path) if path_exists(spark, path) else spark.createDataFrame([], "batch string")
+def _applied(spark: SparkSession, target: str, what: str, schema: str) -> DataFrame:
+    """The ids (``batches``) or offset ranges (``offsets``) that the current version contains."""
+    path = f"{target}/_applied/{latest_version_path(spark, target).rsplit('/', 1)[1]}/{what}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def upsert_batches(spark: SparkSession, target: str, stats: DataFrame) -> DataFrame:
-    """Add the batches of ``stats`` that the compacted table does not contain yet; returns the current table.
+def _write_next(spark: SparkSession, target: str, increment: DataFrame, batches: DataFrame, offsets: DataFrame) -> None:
+    """Write a version with ``increment`` added.  What it contains is written first and counts once that is complete."""
+    path = new_version_path(target)
+    applied = f"{target}/_applied/{path.rsplit('/', 1)[1]}"
+    batches.coalesce(1).write.parquet(f"{applied}/batches")
+    offsets.write.parquet(f"{applied}/offsets")
+    merged = fold_increment(read_compacted(spark, target), increment)
+    with scoped_conf(spark, PARQUET_MICROS):
+        merged.repartitionByRange("event_date", "event_time", "link").write.partitionBy("event_date").parquet(path)
 
-    ``stats`` has the columns of :func:`fold_increment` and ``batch``.  The ids are
-    written before the version they belong to, and count only once that is complete.
-    """
-    applied = _applied(spark, latest_version_path(spark, target))
-    fresh = stats.join(applied, "batch", "left_anti")
-    if not fresh.isEmpty():
-        path = new_version_path(target)
-        contained = applied.union(fresh.select("batch").distinct())
-        contained.coalesce(1).write.parquet(f"{target}/_applied/{path.rsplit('/', 1)[1]}")
-        merged = fold_increment(read_compacted(spark, target), fresh)
-        with scoped_conf(spark, PARQUET_MICROS):
-            merged.repartitionByRange("event_date", "event_time", "link").write.partitionBy("event_date").parquet(path)
+
+def upsert_increment(spark: SparkSession, target: str, increment: DataFrame, increment_id: str) -> DataFrame:
+    """Add statistics with the columns of :func:`fold_increment` under an id, once; returns the current table."""
+    batches, offsets = _applied(spark, target, "batches", "batch string"), _applied(spark, target, "offsets", RANGES)
+    if batches.where(F.col("batch") == increment_id).isEmpty():
+        _write_next(spark, target, increment, batches.union(spark.createDataFrame([(increment_id,)], "batch string")), offsets)
     return read_compacted(spark, target)
 
 
-def upsert_increment(spark: SparkSession, target: str, increment: DataFrame, increment_id: str) -> DataFrame:
-    """Add one increment with an id of its own, once."""
-    return upsert_batches(spark, target, increment.withColumn("batch", F.lit(increment_id)))
+def upsert_messages(spark: SparkSession, target: str, raw: StreamTable) -> DataFrame:
+    """Add the statistics of those stored messages that the table does not contain yet; returns the current table.
+
+    ``raw`` is the raw table of an ingest stream.  Batches that are already contained
+    are not read; in others each message is looked up by its offset.
+    """
+    batches, offsets = _applied(spark, target, "batches", "batch string"), _applied(spark, target, "offsets", RANGES)
+    stored = [b["tag"] for b in raw.batch_log().read(spark)["batches"]]
+    read = {r["batch"] for r in batches.where(F.col("batch").isin(*stored)).collect()}
+    unread = [tag for tag in stored if tag not in read]
+    fresh = not_within(raw.read(spark, unread), offsets)
+    if not fresh.isEmpty():
+        contained = batches.union(spark.createDataFrame([(tag,) for tag in unread], "batch string"))
+        _write_next(spark, target, batch_stats(fresh), contained, merge_ranges(offsets.union(offset_ranges(fresh))))
+    return read_compacted(spark, target)
 
 
 def upsert_link_stats(
@@ -105,8 +119,8 @@ def upsert_link_stats(
 ) -> DataFrame:
     """Ingest what is new on the topic and add its statistics to the compacted store.
 
-    The first run on a ``root`` compacts the stored rows; later ones only add the
-    stream's new batches, so running again changes nothing.
+    The first run on a ``root`` compacts the stored rows; later ones only add new
+    messages, so running again changes nothing.
     """
     use_utc(spark)
     root = root or job_dir(spark, "upsert_link_stats")
@@ -116,4 +130,4 @@ def upsert_link_stats(
         spark.range(1).write.parquet(f"{target}/_ready")
     paths = IngestPaths.under(f"{root}/ingest")
     run_to_end(start_ingest(spark, topic or table_path(sf_dir, "position_messages"), paths, preview=False))
-    return upsert_batches(spark, target, read_stats(spark, paths)).select(*COMPACT_COLUMNS)
+    return upsert_messages(spark, target, paths.raw).select(*COMPACT_COLUMNS)

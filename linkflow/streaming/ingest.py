@@ -9,6 +9,7 @@ the result does not depend on how the stream was cut into batches.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +23,12 @@ from linkflow.schemas import POSITION
 from linkflow.session import job_dir, use_utc
 from linkflow.sources.tables import table_path
 from linkflow.sources.topic import read_topic_stream
-from linkflow.streaming.sinks import (
-    batch_tag,
-    read_batches,
-    run_to_end,
-    start_batches,
-    write_batch,
-)
+from linkflow.streaming.sinks import StreamTable, run_to_end, start_batches
 
 FIELDS = [f.name for f in POSITION.fields]
 ARCHIVE_COLUMNS = ["partition", "offset", "timestamp", "value", *FIELDS, "bad", "event_date"]
 ARCHIVE_SCHEMA = (
-    "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, name STRING, origin STRING, "
+    "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, name STRING, origin STRING, "
     "destination STRING, time STRING, link STRING, position FLOAT, spacing FLOAT, speed FLOAT, bad BOOLEAN, "
     "event_date DATE"
 )
@@ -43,24 +38,51 @@ STATS_SCHEMA = (
 )
 
 
-@dataclass
+def raw_table(location: str | None, **store) -> StreamTable:
+    """Decoded records with their raw bytes."""
+    return StreamTable(location, ARCHIVE_SCHEMA, ("event_date",), **store)
+
+
+def stats_table(location: str | None, **store) -> StreamTable:
+    """Mergeable statistics per (time, link)."""
+    return StreamTable(location, STATS_SCHEMA, ("event_date",), fold=lambda rows: merged_stats(rows), **store)
+
+
+@dataclass(frozen=True)
 class IngestPaths:
-    """Where one ingest deployment keeps its tables and its checkpoint."""
+    """Where one ingest deployment keeps its two tables, which share a log, and its checkpoint."""
 
-    raw: str
-    stats: str
+    raw: StreamTable
+    stats: StreamTable
     checkpoint: str
 
     @classmethod
-    def under(cls, root: str) -> IngestPaths:
+    def under(
+        cls,
+        root: str,
+        fmt: str = "parquet",
+        raw_options: Mapping[str, str] | None = None,
+        stats_options: Mapping[str, str] | None = None,
+        in_folders: bool = True,
+    ) -> IngestPaths:
+        """Both tables as folders of ``root`` in a file format.
+
+        With ``in_folders=False`` they lie in another store that ``fmt`` and each table's
+        options address; ``root`` then holds only the log and the checkpoint.
+        """
         root = root.rstrip("/")
-        return cls(raw=f"{root}/raw", stats=f"{root}/stats", checkpoint=f"{root}/_checkpoint")
+        store = {"fmt": fmt, "log": f"{root}/_log"}
+        return cls(
+            raw=raw_table(f"{root}/raw" if in_folders else None, options=raw_options or {}, **store),
+            stats=stats_table(f"{root}/stats" if in_folders else None, options=stats_options or {}, **store),
+            checkpoint=f"{root}/_checkpoint",
+        )
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
     """Decoded records with their raw bytes and event date, one row per record."""
-    decoded = decode_messages(records)
-    return decoded.withColumn("event_date", F.to_date(parse_day_first("time"))).select(*ARCHIVE_COLUMNS)
+    decoded = decode_messages(records, keep=("topic", "partition", "offset", "timestamp"))
+    return decoded.withColumn("event_date", F.to_date(parse_day_first("time"))).select("topic", *ARCHIVE_COLUMNS)
 
 
 def batch_stats(decoded: DataFrame) -> DataFrame:
@@ -70,19 +92,16 @@ def batch_stats(decoded: DataFrame) -> DataFrame:
     return stats.withColumn("event_time", event_time).withColumn("event_date", F.to_date(event_time))
 
 
-def ingest_handler(paths: IngestPaths, preview: bool = True):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = archive_rows(batch).persist()
-        try:
-            if preview:
-                rows.select(*FIELDS).show(20, truncate=False)
-            tag = batch_tag(paths.checkpoint, batch_id)
-            write_batch(rows, paths.raw, tag, partition_by=("event_date",))
-            write_batch(batch_stats(rows), paths.stats, tag, partition_by=("event_date",))
-        finally:
-            rows.unpersist()
+def ingest_writer(paths: IngestPaths, preview: bool = True):
+    def write(batch: DataFrame, tag: str) -> None:
+        paths.raw.write(archive_rows(batch), tag)
+        # Payloads are decoded once; everything else comes from the stored columns.
+        stored = paths.raw.read(batch.sparkSession, [tag])
+        if preview:
+            stored.select(*FIELDS).show(20, truncate=False)
+        paths.stats.write(batch_stats(stored), tag)
 
-    return handle
+    return write
 
 
 def start_ingest(
@@ -94,20 +113,26 @@ def start_ingest(
     preview: bool = True,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    **storing,
 ) -> StreamingQuery:
-    """Start the ingest stream from the earliest record of ``topic``."""
+    """Start the ingest stream from the earliest record of ``topic``.
+
+    ``fmt`` and ``options`` are those of the topic; the tables have their own in
+    ``paths``.  ``storing`` goes to :func:`start_batches`.
+    """
     use_utc(spark)
     stream = read_topic_stream(spark, topic, fmt=fmt, max_files_per_trigger=max_files_per_trigger, options=options)
-    return start_batches(stream, ingest_handler(paths, preview), paths.checkpoint, available_now=available_now)
+    tables = [paths.raw, paths.stats]
+    return start_batches(stream, ingest_writer(paths, preview), tables, paths.checkpoint, available_now, **storing)
 
 
 def read_raw(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return read_batches(spark, paths.raw, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
+    return paths.raw.read(spark).select(*ARCHIVE_COLUMNS)
 
 
 def read_stats(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Stored per-batch statistics rows, as appended."""
-    return read_batches(spark, paths.stats, STATS_SCHEMA)
+    """Stored statistics rows: those of each batch, or of several that were folded."""
+    return paths.stats.read(spark)
 
 
 def merged_stats(stats: DataFrame) -> DataFrame:
@@ -131,3 +156,21 @@ def ingest_position_stream(spark: SparkSession, sf_dir: str, root: str | None =
     paths = IngestPaths.under(root or job_dir(spark, "ingest_position_stream"))
     run_to_end(start_ingest(spark, table_path(sf_dir, "position_messages"), paths, preview=preview))
     return merged_stats(read_stats(spark, paths))
+
+
+def recover_position_ingest(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the topic, lose the checkpoint midway and carry on with a new one on the same tables.
+
+    Records count once by topic, partition and offset, also when the topic delivers
+    them twice.  The first stream reads half of the topic's offsets.  Returns the merged
+    statistics, which do not show where it stopped.
+    """
+    use_utc(spark)
+    root = root or job_dir(spark, "recover_position_ingest")
+    paths = IngestPaths.under(root)
+    topic = table_path(sf_dir, "position_messages")
+    tables, write = [paths.raw, paths.stats], ingest_writer(paths, preview=False)
+    half = read_topic_stream(spark, topic).where(F.col("offset") % 2 == 0)
+    run_to_end(start_batches(half, write, tables, f"{root}/_lost_checkpoint", each_once=True))
+    run_to_end(start_ingest(spark, topic, paths, preview=False, each_once=True))
+    return merged_stats(read_stats(spark, paths))

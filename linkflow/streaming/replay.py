@@ -3,7 +3,8 @@
 A ``rate-micro-batch`` source is the clock: it emits one row per trigger
 and its batch id is the tick index.  Each batch reads only that tick's
 rows from a replay store partitioned by tick, so a batch never scans the
-whole recording.  ``processingTime`` paces the batches; the caller (or
+whole recording, and writes them in one go to a folder named by the tick, which
+a repeated batch replaces.  ``processingTime`` paces the batches; the caller (or
 :func:`replay_to_end`) stops the query after the last tick.
 """
 
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 import threading
 from datetime import datetime, timezone
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from linkflow.functions import encode_position, format_day_first
 from linkflow.operators.trajectories import publishable
 from linkflow.session import job_dir, use_utc
 from linkflow.sources.tables import path_exists, scan_order, sim_runs, trajectories
-from linkflow.sources.topic import write_topic
-from linkflow.streaming.sinks import read_batches, write_batch, writer_id
 
 REPLAY_COLUMNS = ["run_id", "tick", "t", "name", "orig", "dest", "link", "x", "s", "v"]
 REPLAY_SCHEMA = (
@@ -50,10 +48,9 @@ def start_replay(
 ) -> tuple[StreamingQuery, threading.Event]:
     """Emit tick 0, 1, ... of the store, one per trigger; sets the event after ``last_tick``.
 
-    ``emit`` gets a tick's rows and the tag of its micro-batch; ticks without rows are passed over.
+    ``emit`` gets a tick's rows and the tick; ticks without rows are passed over.
     """
     done = threading.Event()
-    writer = cache(lambda: writer_id(checkpoint))
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def handle(_: DataFrame, batch_id: int) -> None:
@@ -63,7 +60,7 @@ def start_replay(
         # Only this tick's folder is listed, however long the recording is.
         if path_exists(spark, f"{store}/tick={batch_id}"):
             rows = spark.read.schema(REPLAY_SCHEMA).option("basePath", store).parquet(f"{store}/tick={batch_id}")
-            emit(rows, f"{writer()}-{batch_id:012d}")
+            emit(rows, batch_id)
         if batch_id == last_tick:
             done.set()
 
@@ -76,6 +73,17 @@ def start_replay(
     return query, done
 
 
+def _write_tick(rows: DataFrame, target: str, tick: int) -> None:
+    # Ticks are small and many: no marker file beside each.
+    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(f"{target}/batch={tick:012d}")
+
+
+def _read_ticks(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    rows = spark.read.schema(f"{schema}, batch STRING").parquet(target) if path_exists(spark, target) else spark.createDataFrame([], schema)
+    return rows.drop("batch")
+
+
 def replay_to_end(query: StreamingQuery, done: threading.Event, timeout_s: float | None = None) -> None:
     """Wait until the last tick was emitted (or the query failed), then stop the query."""
     while not done.wait(0.5):
@@ -124,7 +132,7 @@ def replay_run(
     build_replay_store(publishable(trajectories(spark, sf_dir), runs), f"{root}/store")
     out, checkpoint = f"{root}/emitted", f"{root}/_checkpoint"
 
-    def emit(rows: DataFrame, tag: str) -> None:
+    def emit(rows: DataFrame, tick: int) -> None:
         emitted = rows.select(
             "run_id",
             F.col("tick").alias("batch_index"),
@@ -133,27 +141,28 @@ def replay_run(
             "link",
             F.col("v").cast("float").alias("speed"),
         )
-        write_batch(emitted, out, tag)
+        _write_tick(emitted, out, tick)
 
     last_tick = _last_tick(runs)
     if last_tick >= 0:
         query, done = start_replay(spark, f"{root}/store", last_tick, emit, step if pace_s is None else pace_s, checkpoint)
         replay_to_end(query, done)
     schema = "run_id BIGINT, batch_index BIGINT, t BIGINT, name STRING, link STRING, speed FLOAT"
-    return read_batches(spark, out, schema).drop("batch")
+    return _read_ticks(spark, out, schema)
 
 
 def publish_live_replay(
     spark: SparkSession,
     sf_dir: str,
     root: str | None = None,
-    pace_s: float = 1.0,
+    pace_s: float = 0.0,
 ) -> DataFrame:
     """Publish every run tick by tick, stamping each row with the wall clock at send time.
 
-    ``pace_s`` seconds pass between ticks; the step reproduces a real-time
-    publisher.  Stamps are in whole seconds, so ticks sent faster than one a second
-    can share one.  Returns the sent messages with their send stamp.
+    ``pace_s`` seconds pass between ticks, none by default; the step reproduces a
+    real-time publisher.  Stamps are in whole seconds, so ticks sent faster than one a
+    second can share one.  The topic holds each message's ``key`` and ``value`` beside
+    its fields.  Returns the sent messages with their send stamp.
     """
     use_utc(spark)
     root = root or job_dir(spark, "publish_live_replay")
@@ -161,10 +170,9 @@ def publish_live_replay(
     published = publishable(trajectories(spark, sf_dir), runs)
     build_replay_store(published, f"{root}/store")
     last_tick = _last_tick(runs)
-    topic, sent, checkpoint = f"{root}/topic", f"{root}/sent", f"{root}/_checkpoint"
+    topic, checkpoint = f"{root}/topic", f"{root}/_checkpoint"
 
-    def emit(rows: DataFrame, tag: str) -> None:
-        # One reading of the clock, so that the topic and the returned rows carry the same stamp.
+    def emit(rows: DataFrame, tick: int) -> None:
         sent_at = F.lit(datetime.now(timezone.utc))
         stamped = rows.select(
             "run_id",
@@ -178,14 +186,14 @@ def publish_live_replay(
             F.when(~F.isnan("s"), F.col("s")).cast("float").alias("spacing"),
             F.when(~F.isnan("v"), F.col("v")).cast("float").alias("speed"),
         ).withColumn("value", encode_position())
-        write_batch(stamped, sent, tag)
-        write_topic(stamped, f"{topic}/batch={tag}", order=("run_id", "t"), mode="overwrite")
+        records = stamped.withColumn("key", F.lit(None).cast("binary")).withColumn("value", F.col("value").cast("binary"))
+        _write_tick(records, topic, tick)
 
     if last_tick >= 0:
         query, done = start_replay(spark, f"{root}/store", last_tick, emit, pace_s, checkpoint)
         replay_to_end(query, done)
     schema = (
         "run_id BIGINT, t BIGINT, name STRING, origin STRING, destination STRING, time STRING, link STRING, "
-        "position FLOAT, spacing FLOAT, speed FLOAT, value STRING"
+        "position FLOAT, spacing FLOAT, speed FLOAT, value BINARY"
     )
-    return read_batches(spark, sent, schema).drop("batch")
+    return _read_ticks(spark, topic, schema).withColumn("value", F.col("value").cast("string"))

@@ -10,7 +10,7 @@ import pytest
 from linkflow.plans import stats_store, topic, upsert
 from linkflow.sources.files import read_latest_csv, write_trajectory_csv
 from linkflow.streaming import jobs
-from linkflow.streaming.sinks import read_batches, run_to_end
+from linkflow.streaming.sinks import run_to_end
 from tests.tables import SCHEMAS, write_tables
 
 NOW = dt.datetime(2024, 6, 1, 10, 0, 0)
@@ -38,12 +38,12 @@ def test_upsert_counts_every_message_once_over_several_runs(spark, scratch):
     assert run() == {"01/06/2024 10:00:00": (5, 20.0), "01/06/2024 10:00:05": (1, 10.0)}
 
 
-def test_stream_started_over_supersedes_its_earlier_rows(spark, scratch):
+def test_stream_started_over_stores_no_record_again(spark, scratch):
     folder = write_tables(spark, scratch, position_messages=[message(0), message(1)])
     for life in ("one", "two"):
         stream = jobs._topic(spark, folder)
         run_to_end(jobs.start_raw_archive(stream, f"{scratch}/archive", f"{scratch}/checkpoint-{life}"))
-    rows = read_batches(spark, f"{scratch}/archive", jobs.ARCHIVE_SCHEMA).collect()
+    rows = jobs.raw_table(f"{scratch}/archive").read(spark).collect()
     assert sorted(r["offset"] for r in rows) == [0, 1]
 
 

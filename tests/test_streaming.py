@@ -14,9 +14,9 @@ from linkflow.plans import topic as topic_jobs
 from linkflow.sources.tables import position_messages, table_path
 from linkflow.sources.topic import read_topic_stream
 from linkflow.streaming import jobs
-from linkflow.streaming.ingest import IngestPaths, ingest_handler, merged_stats, read_raw, read_stats, start_ingest
+from linkflow.streaming.ingest import IngestPaths, ingest_writer, merged_stats, read_raw, read_stats, start_ingest
 from linkflow.streaming.replay import publish_live_replay, replay_run
-from linkflow.streaming.sinks import run_to_end
+from linkflow.streaming.sinks import StreamTable, batch_writer, run_to_end
 from tests.compare import assert_same_rows
 from tests.tables import UTC, road, run, write_tables
 
@@ -54,7 +54,7 @@ def test_ingest_is_independent_of_batching_and_restarts(spark, sf0001, scratch):
 
 def test_retried_batch_is_stored_once(spark, sf0001, scratch):
     paths = IngestPaths.under(f"{scratch}/ingest")
-    handler = ingest_handler(paths, preview=False)
+    handler = batch_writer(ingest_writer(paths, preview=False), [paths.raw, paths.stats], paths.checkpoint)
     records = position_messages(spark, sf0001)
     handler(records, 0)
     handler(records, 0)  # the same batch again, as after a failure before commit
@@ -82,7 +82,7 @@ def test_keyed_stream_tables_match_batch_jobs(spark, sf0001, scratch):
     run_to_end(jobs.start_dedupe(stream, f"{scratch}/dedupe", f"{scratch}/cp3"))
     again = read_topic_stream(spark, topic, max_files_per_trigger=1)
     run_to_end(jobs.start_dedupe(again, f"{scratch}/dedupe", f"{scratch}/cp3"))
-    got = spark.read.parquet(f"{scratch}/dedupe").drop("batch")
+    got = StreamTable(f"{scratch}/dedupe", jobs.RECORD_SCHEMA).read(spark)
     assert got.count() == topic_jobs.dedupe_redelivered_messages(spark, sf0001).count()
     stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
     run_to_end(jobs.start_message_counts(stream, f"{scratch}/counts", f"{scratch}/cp4"))
@@ -95,7 +95,7 @@ def test_congestion_alerts_follow_merged_groups(spark, sf001, scratch):
     links = spark.read.parquet(table_path(sf001, "road_links"))
     stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
     run_to_end(jobs.start_congestion_alerts(stream, links, f"{scratch}/alerts"))
-    got = jobs.current_alerts(spark, f"{scratch}/alerts/alerts")
+    got = jobs.current_alerts(spark, f"{scratch}/alerts")
     merged = batch_reference(spark, sf001).join(links.select("link", "free_flow_speed"), "link")
     want = merged.where(
         F.col("event_time").isNotNull()
@@ -136,7 +136,7 @@ def test_every_tick_is_sent_on_its_own(spark, scratch):
     assert sorted((r["batch_index"], r["run_id"]) for r in ticks.collect()) == [(0, 1), (0, 2), (1, 1), (1, 2), (2, 1), (2, 2), (4, 1)]
     batches = spark.read.parquet(f"{scratch}/ticks/emitted").groupBy("batch").agg(F.collect_set("t").alias("t")).orderBy("batch")
     assert [r["t"] for r in batches.collect()] == [[0], [5], [10], [20]]
-    sent = publish_live_replay(spark, folder, root=f"{scratch}/live").collect()
+    sent = publish_live_replay(spark, folder, root=f"{scratch}/live", pace_s=1.0).collect()
     assert len({r["time"] for r in sent}) == len({(r["t"], r["time"]) for r in sent}) == 4
     topic = spark.read.parquet(f"{scratch}/live/topic").collect()
     assert sorted(bytes(r["value"]).decode() for r in topic) == sorted(r["value"] for r in sent)
@@ -161,4 +161,4 @@ def test_alert_is_withdrawn_when_later_rows_raise_the_speed(spark, scratch):
     run_to_end(jobs.start_congestion_alerts(first, links, root))
     states = spark.read.parquet(f"{root}/alerts").orderBy("batch").collect()
     assert [s["active"] for s in states] == [True, False]
-    assert jobs.current_alerts(spark, f"{root}/alerts").count() == 0
+    assert jobs.current_alerts(spark, root).count() == 0
