@@ -44,6 +44,7 @@ ROAD_LINKS = T.StructType(
 
 SCHEMAS = {
     "trajectories": TRAJECTORY,
+    "jam_trajectories": TRAJECTORY,
     "position_messages": MESSAGE,
     "link_stat_docs": LINK_STATS,
     "sim_runs": SIM_RUNS,

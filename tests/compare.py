@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("trajectories", "sim_runs", "road_links", "position_messages", "link_stat_docs")
+TABLES = ("trajectories", "jam_trajectories", "sim_runs", "road_links", "position_messages", "link_stat_docs")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,7 @@ from linkflow.sources.tables import ROAD_LINKS, SIM_RUNS
 
 SCHEMAS = {
     "trajectories": TRAJECTORY,
+    "jam_trajectories": TRAJECTORY,
     "sim_runs": SIM_RUNS,
     "road_links": ROAD_LINKS,
     "position_messages": MESSAGE,

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from linkflow.plans import building_blocks, recordings, stats_store, topic, trips
+from linkflow.plans import building_blocks, queues, recordings, stats_store, topic, trips
 from linkflow.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck
 
@@ -60,6 +60,7 @@ JOBS = {
     "vehicle_routes": trips.vehicle_routes,
     "trip_delay_vs_free_flow": trips.trip_delay_vs_free_flow,
     "vehicle_stops": trips.vehicle_stops,
+    "link_queue_spillback": queues.link_queue_spillback,
     "link_travel_time_reliability": trips.link_travel_time_reliability,
 }
 
