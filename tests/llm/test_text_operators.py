@@ -197,3 +197,27 @@ def test_exchange_finds_alternating_classes():
     kind = np.array([0, 1, 0, 0, 1, 1, 1, 1])  # two kinds of words that take turns
     of = class_lm.exchange(5.0 * (kind[:, None] != kind), classes=2)
     assert len(set(of[kind == 0])) == len(set(of[kind == 1])) == 1 and of[0] != of[1]
+
+
+@pytest.mark.parametrize("at_once", [4_000_000, 1])
+def test_neighbours_of_words(spark, at_once):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(30))) for _ in range(50)] + [None, ""]
+    common = [b"c", b"a", b"nowhere"]
+    near = class_lm.count_neighbours(docs_of(spark, texts).select("text").repartition(6), common, at_once)
+    got, occurrences = Counter(), {}
+    names = [" ", "c", "a", "nowhere"]
+    for batch in near.toArrow().to_batches():
+        for row, cell, times in zip(*class_lm._neighbours(batch)):
+            word = batch.column("word")[int(row)].as_py().decode()
+            pair = (names[cell // 2], word) if cell % 2 else (word, names[cell // 2])
+            got[("before" if cell % 2 else "after"), pair] += int(times)
+        occurrences |= {w.decode(): n for w, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist())}
+    want = Counter()
+    for text in texts:
+        words = [" ", *(text or "").split(), " "]
+        for pair in zip(words, words[1:]):
+            want["after", pair] += pair[1] in names
+            want["before", pair] += pair[0] in names
+    assert got == +want
+    assert {w: n for w, n in occurrences.items() if w != " "} == Counter(" ".join(t or "" for t in texts).split())
