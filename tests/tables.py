@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,15 @@ def road(link: str, length: float = 500.0, ffs: float = 50.0) -> tuple:
 
 def run(run_id: int, start: dt.datetime, duration: int, step: int, scenario: str = "test") -> tuple:
     return (run_id, scenario, start, duration, step, 1.0, start, None)
+
+
+def first_ticks(spark: SparkSession, source: str, folder: str, ticks: int) -> str:
+    """The tables of ``source`` with every run cut to its first ``ticks``."""
+    os.makedirs(folder, exist_ok=True)
+    for name in os.listdir(source):
+        if name != "sim_runs.parquet":
+            os.symlink(f"{source}/{name}", f"{folder}/{name}")
+    runs = spark.read.parquet(f"{source}/sim_runs.parquet").toPandas()
+    runs["duration"] = runs["duration"].clip(upper=runs["step"] * ticks)
+    runs.to_parquet(f"{folder}/sim_runs.parquet", coerce_timestamps="us")
+    return folder

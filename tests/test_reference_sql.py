@@ -9,6 +9,7 @@ import pytest
 from linkflow.plans import building_blocks, queues, recordings, stats_store, topic, trips
 from linkflow.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck
+from tests.tables import first_ticks
 
 JOBS = {
     "compact_link_stats": stats_store.compact_link_stats,
@@ -51,7 +52,6 @@ JOBS = {
     "max_speed_link": building_blocks.max_speed_link,
     "link_extremes_reference_parity": stats_store.link_extremes_reference_parity,
     "end_to_end_link_extremes": recordings.end_to_end_link_extremes,
-    "replay_ticks": recordings.replay_ticks,
     "dedupe_trajectories": recordings.dedupe_trajectories,
     "split_tick_snapshots": recordings.split_tick_snapshots,
     "export_trajectory_csv": recordings.export_trajectory_csv,
@@ -66,7 +66,15 @@ JOBS = {
 
 
 def test_every_sql_file_has_a_job():
-    assert set(reference_sql()) <= set(JOBS)
+    assert set(reference_sql()) <= {*JOBS, "replay_ticks"}
+
+
+def test_replay_matches_reference_sql(spark, sf001, scratch):
+    """A replay takes a micro-batch for every tick, so the runs are cut to their first thirty."""
+    folder = first_ticks(spark, sf001, scratch, 30)
+    want = duck(folder).sql(reference_sql()["replay_ticks"]).fetchall()
+    assert want
+    assert_same_rows(recordings.replay_ticks(spark, folder).collect(), want, "replay_ticks")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
