@@ -301,6 +301,34 @@ def link_congestion_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranked.unionByName(unranked)
 
 
+def congestion_episodes(
+    spark: SparkSession, sf_dir: str, ratio: float = 0.5, interval_s: int = 300
+) -> DataFrame:
+    """Unbroken congested periods of every road link, with their traffic and lowest speed.
+
+    An interval of ``interval_s`` seconds is congested if its mean speed is below
+    ``ratio`` of the link's free-flow speed; one without a known speed ends a period.
+    """
+    links = sized_broadcast(road_links(spark, sf_dir).select("link", "free_flow_speed"))
+    groups = merged_groups(_groups(spark, sf_dir)).join(links, "link")
+    number = F.floor(F.unix_seconds("event_time") / interval_s).alias("number")
+    intervals = groups.groupBy("link", "free_flow_speed", number).agg(
+        F.sum("vcount").alias("vcount"), weighted_mean("vspeed", "weight").alias("vspeed")
+    )
+    congested = intervals.where(F.col("vspeed") < ratio * F.col("free_flow_speed"))
+    # Within an episode, the interval's number and its rank grow together.
+    rank = F.row_number().over(Window.partitionBy("link").orderBy("number"))
+    episodes = congested.withColumn("episode", F.col("number") - rank).groupBy("link", "episode")
+    at = lambda n: F.timestamp_seconds(n * interval_s)
+    return episodes.agg(
+        at(F.min("number")).alias("start_time"),
+        at(F.max("number") + 1).alias("end_time"),
+        F.count(F.lit(1)).alias("intervals"),
+        F.sum("vcount").alias("vcount_total"),
+        F.min("vspeed").alias("min_vspeed"),
+    ).drop("episode")
+
+
 def link_speed_anomalies(spark: SparkSession, sf_dir: str, threshold: float = 3.0, min_days: int = 3) -> DataFrame:
     """Link-hours whose merged speed departs strongly from the link's usual speed at that hour."""
     g = merged_groups(_groups(spark, sf_dir)).where(F.col("link").isNotNull())
@@ -348,7 +376,6 @@ def link_extremes_report(
     lo, hi = _range_micros(start, end)
     docs = _checked_docs(spark, sf_dir)
     rows = with_stored_time(docs).where(in_range("event_time", lo, hi))
-    # Date bounds let a date-partitioned store prune partitions as well.
     require_nonempty(rows)
     groups = compact(rows.drop("event_time", "event_date"))
     return extremes(groups, F.col("event_time"))

@@ -47,6 +47,7 @@ JOBS = {
     "od_trip_matrix": trips.od_trip_matrix,
     "link_hour_of_day_profile": stats_store.link_hour_of_day_profile,
     "fastest_link_by_hour": stats_store.fastest_link_by_hour,
+    "congestion_episodes": stats_store.congestion_episodes,
     "link_congestion_index": stats_store.link_congestion_index,
     "min_count_link": building_blocks.min_count_link,
     "max_speed_link": building_blocks.max_speed_link,
