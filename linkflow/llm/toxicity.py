@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar of hostile clauses.
 
 Small transducers each follow one thing through a clause: whether somebody is
-addressed or spoken of, whether a negation still reaches, and whether the words
-are reported.  Their composition reads the clause word by word; at an insult or
-threat it emits a pattern (say, a targeted but negated insult) with the word's
-weight.  So the same word counts differently by the clause around it.  Word
-weights and pattern weights are learned from labelled texts.
+addressed or spoken of, whether a negation reaches, and whether the words are
+reported.  Their composition reads the clause from its begin and from its end;
+for an insult or threat both readings together give a pattern (say, a targeted but
+negated insult).  So the same word counts differently by the whole clause around
+it.  Labelled texts teach the hostile words, how much insults and threats count,
+and how much a target, negation or report changes that.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -35,43 +36,77 @@ STEM_CHARS = range(4, 9)
 
 # Words that the grammar knows before any training, in the languages of the corpus.
 LEXICON = {
-    "threat": "kill hurt destroy attack burn beat shoot stab töten umbringen verletzen tuer frapper détruire matar golpear",
+    "threat": "kill hurt destroy attack burn beat shoot stab töte töten umbringen verletzen tuer frapper détruire mato matar golpear",
     "target": "you your yourself he she they them him her du dich dir ihr sie tu toi vous ils elle usted tú ellos",
-    "negation": "not no never nobody cannot nicht kein keine nie pas jamais aucun nunca ningún",
+    "negation": "not no never nobody cannot kein keine aucun nunca ningún",
+    "late negation": "nicht nie pas jamais",
     "report": "said says say wrote writes called calls quoted claims sagte schrieb nannte dit écrit appelle dijo escribió llamó",
 }
 
 _CLAUSE = re.compile(r"[.!?;:\n|]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
-# One transducer: (start state, state after each symbol).  Any other word moves a state by "word".
-FOLLOW = {
-    "target": {0: {"target": 1}, 1: {}},
-    "negation": {0: {"negation": 3}, **{n: {"negation": 3, "word": n - 1} for n in (3, 2, 1)}},
-    "report": {0: {"report": 1}, 1: {}},
+# The transducers: state -> symbol -> next state.  Any other symbol moves a state by "word", if at all.
+_SEEN = lambda symbol: {0: {symbol: 1}, 1: {}}
+_NEGATED = {"negation": 3, "late negation": 3}
+FROM_BEGIN = {
+    "target": _SEEN("target"),
+    "negation": {0: _NEGATED, **{n: {**_NEGATED, "word": n - 1} for n in (3, 2, 1)}},
+    "report": _SEEN("report"),
 }
-PATTERNS = [(kind, *flags) for kind in ("insult", "threat") for flags in product((False, True), repeat=3)]
+# Some negations follow what they negate, at most with its object between them.
+FROM_END = {**FROM_BEGIN, "negation": {0: {"late negation": 1}, 1: {"late negation": 1, "target": 1, "word": 0}}}
+KINDS = ("insult", "threat")
+PATTERNS = [(kind, *flags) for kind in KINDS for flags in product((False, True), repeat=3)]
+# Weight of a threatening word; learned insults have about this weight too.
+THREAT_WEIGHT = 3.0
 
 
-def compose() -> dict[tuple[int, ...], dict[str, tuple[int, ...]]]:
+def compose(machines: dict[str, dict[int, dict[str, int]]]) -> dict[tuple[int, ...], dict[str, tuple[int, ...]]]:
     """The product of the transducers: state -> symbol -> next state."""
     symbols = ("word", "insult", *LEXICON)
     step = lambda machine, state, symbol: machine[state].get(symbol, machine[state].get("word", state))
     return {
-        states: {s: tuple(step(m, at, s) for m, at in zip(FOLLOW.values(), states)) for s in symbols}
-        for states in product(*FOLLOW.values())
+        states: {s: tuple(step(m, at, s) for m, at in zip(machines.values(), states)) for s in symbols}
+        for states in product(*machines.values())
     }
 
 
+@dataclass
+class Meaning:
+    """What patterns count for: the start values hold as far as labelled texts don't say otherwise.
+
+    A text's log odds are ``bias`` plus, for insults and for threats, a strength times
+    the logarithm of the summed word weights.  Each word's weight is first multiplied
+    by e to the power of the values for a target, negation and report in its clause.
+    """
+
+    # bias, strength of insults and of threats, target, negation, report
+    values: np.ndarray = field(default_factory=lambda: np.array(START))
+
+    def log_odds(self, sums: np.ndarray) -> np.ndarray:
+        """Of texts (rows) with these summed word weights for each pattern (columns)."""
+        flags = np.array([pattern[1:] for pattern in PATTERNS], float)
+        weighted = sums * np.exp(flags @ self.values[3:])
+        by_kind = np.log1p(weighted.reshape(len(sums), len(KINDS), -1).sum(axis=2))
+        return self.values[0] + by_kind @ self.values[1:3]
+
+
+START = (-4.0, 2.5, 4.0, 0.4, -1.6, -0.9)
+# A target never weakens hostile words; negations and reports never strengthen them.
+LOWEST = np.array([-np.inf, 0.5, 0.5, 0.2, -4.0, -4.0])
+HIGHEST = np.array([np.inf, 50.0, 50.0, 2.0, -0.4, -0.4])
+
+
 @dataclass
 class Grammar:
-    """The composed transducers with learned word and pattern weights."""
+    """The composed transducers with the learned hostile words and what patterns count for."""
 
     insults: dict[str, float]
-    weights: list[float] = field(default_factory=lambda: [0.0] * (len(PATTERNS) + 1))
+    meaning: Meaning = field(default_factory=Meaning)
 
     def __post_init__(self) -> None:
-        self.states = compose()
+        self.from_begin, self.from_end = compose(FROM_BEGIN), compose(FROM_END)
         self.symbols = {word: kind for kind, words in LEXICON.items() for word in words.split()}
         self.known: dict[str, tuple[str, float]] = {}
 
@@ -80,31 +115,36 @@ class Grammar:
         if (found := self.known.get(word)) is None:
             stems = (word, *(word[:n] + "*" for n in STEM_CHARS if n <= len(word)))
             weight = max((self.insults.get(stem, 0.0) for stem in stems), default=0.0)
-            found = ("insult", weight) if weight else (self.symbols.get(word, "word"), 1.0)
+            found = ("insult", weight) if weight else (self.symbols.get(word, "word"), THREAT_WEIGHT)
             if len(self.known) > 500_000:
                 self.known.clear()
             self.known[word] = found
         return found
 
     def patterns(self, text: str) -> np.ndarray:
-        """Sum of the emitted weights of each pattern over all clauses, damped by a logarithm."""
+        """Sum of the hostile words' weights for each pattern over all clauses."""
         sums, read = np.zeros(len(PATTERNS)), self.read
         text = text.lower()
-        hostile = {w for w in set(_WORD.findall(text)) if read(w)[0] in ("insult", "threat")}
+        hostile = {w for w in set(_WORD.findall(text)) if read(w)[0] in KINDS}
         for clause in _CLAUSE.split(text) if hostile else ():
             words = _WORD.findall(clause)
             if hostile.isdisjoint(words):
                 continue
-            state = (0, 0, 0)
-            for word in words:
-                symbol, weight = read(word)
-                if word in hostile:
-                    sums[PATTERNS.index((symbol, *map(bool, state)))] += weight
-                state = self.states[state][symbol]
-        return np.log1p(sums)
+            symbols = [read(word)[0] for word in words]
+            before = self._states(self.from_begin, symbols)
+            after = self._states(self.from_end, symbols[::-1])[::-1]
+            for word, symbol, *states in zip(words, symbols, before, after):
+                if symbol in KINDS:
+                    sums[PATTERNS.index((symbol, *(a > 0 or b > 0 for a, b in zip(*states))))] += read(word)[1]
+        return sums
+
+    @staticmethod
+    def _states(machine: dict[tuple[int, ...], dict[str, tuple[int, ...]]], symbols: list[str]) -> list[tuple[int, ...]]:
+        """The state before each symbol."""
+        return list(accumulate(symbols[:-1], lambda state, symbol: machine[state][symbol], initial=(0, 0, 0)))
 
     def score(self, text: str) -> float:
-        return float(1 / (1 + np.exp(-(self.weights[0] + self.patterns(text) @ self.weights[1:]))))
+        return float(1 / (1 + np.exp(-self.meaning.log_odds(self.patterns(text)[None])[0])))
 
 
 def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,24 +177,39 @@ def _hostile_words(sample: DataFrame) -> list[dict[str, float]]:
     return [{r["stem"]: r[i + 1] for r in found if r[i + 1] is not None} for i in range(FOLDS + 1)]
 
 
-def _fit_weights(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 30) -> list[float]:
-    """Logistic regression by Newton's method; patterns never lower a score."""
-    x = np.hstack([np.ones((len(x), 1)), x])
-    w = np.zeros(x.shape[1])
-    ridge = np.diag([1e-6, *[penalty] * (x.shape[1] - 1)])
+def fit_meaning(sums: np.ndarray, toxic: np.ndarray, penalty: float = 2.0, steps: int = 60) -> Meaning:
+    """The most likely values within their bounds, held to the start values by a penalty on squared differences."""
+    start, held = np.array(START), np.array([1e-6, *[penalty] * (len(START) - 1)])
+
+    def loss(values: np.ndarray) -> float:
+        odds = Meaning(values).log_odds(sums)
+        return float((np.logaddexp(0, odds) - toxic * odds).sum() + held @ (values - start) ** 2 / 2)
+
+    values, nudge = start, 1e-5
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x.T * (p * (1 - p) + 1e-9)) @ x + ridge, x.T @ (y - p) - ridge @ w)
-        w[1:] = np.maximum(w[1:], 0)
-    return w.tolist()
+        odds = Meaning(values).log_odds(sums)
+        chance = 1 / (1 + np.exp(-odds))
+        slopes = np.stack([(Meaning(values + step).log_odds(sums) - odds) / nudge for step in nudge * np.eye(len(values))], 1)
+        gradient = slopes.T @ (chance - toxic) + held * (values - start)
+        free = ~(((values <= LOWEST) & (gradient > 0)) | ((values >= HIGHEST) & (gradient < 0)))
+        curve = (slopes.T * (chance * (1 - chance))) @ slopes + np.diag(held + 1e-6)
+        move = np.zeros(len(values))
+        move[free] = np.linalg.solve(curve[np.ix_(free, free)], -gradient[free])
+        now = loss(values)
+        tries = (np.clip(values + move / 2**halvings, LOWEST, HIGHEST) for halvings in range(20))
+        better = next((t for t in tries if loss(t) < now - 1e-9), None)
+        if better is None:
+            break
+        values = better
+    return Meaning(values)
 
 
 def learn_grammar(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> Grammar:
     """Learn from rows with a text and a label of 0 or 1.
 
-    All texts of a bounded sample teach the hostile words.  How much each clause
-    pattern means is learned from the same texts, each read with the hostile words
-    that the other folds teach.  Without both labels nothing is hostile.
+    All texts of a bounded sample teach the hostile words.  What the clause patterns
+    count for is learned from the same texts, each read with the hostile words that
+    the other folds teach.  Without both labels only threats are hostile.
     """
     short_batches(labelled.sparkSession)
     rows = labelled.select(
@@ -165,7 +220,7 @@ def learn_grammar(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text
     sample = sample.select("text", "toxic", F.pmod(F.shiftright("draw", 20), F.lit(FOLDS)).cast("int").alias("fold"))
 
     if sample.select("toxic").distinct().count() < 2:
-        return Grammar({}, [-4.0] + [1.0] * len(PATTERNS))
+        return Grammar({})
     *others, hostile = _hostile_words(sample)
     shared = labelled.sparkSession.sparkContext.broadcast([Grammar(words) for words in others])
 
@@ -175,7 +230,7 @@ def learn_grammar(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     found = sample.select(F.arrow_udf(patterns, "array<double>")("text", "fold").alias("x"), "toxic").collect()
     x, y = np.array([r["x"] for r in found]), np.array([r["toxic"] for r in found], float)
-    return Grammar(hostile, _fit_weights(x, y))
+    return Grammar(hostile, fit_meaning(x, y))
 
 
 def score_texts(df: DataFrame, grammar: Grammar, text: str = "text") -> DataFrame:

@@ -118,7 +118,10 @@ def test_clause_decides_how_an_insult_counts():
         "you are not an idiot": ("insult", True, True, False),
         "not at all in this case. idiot": ("insult", False, False, False),
         "she said you idiot": ("insult", True, False, True),
-        "I kill him": ("threat", False, False, False),
+        "I kill him": ("threat", True, False, False),
+        "ich töte dich nicht": ("threat", True, True, False),
+        "you idiot do not see": ("insult", True, False, False),
+        "an idiot, she said": ("insult", True, False, True),
         "achlich": ("insult", False, False, False),
     }.items():
         assert np.flatnonzero(grammar.patterns(text)).tolist() == [at(*pattern)], text
@@ -137,6 +140,9 @@ def test_toxicity_is_learned_from_labels(spark):
     scored = toxicity.score_texts(docs_of(spark, ["ano Vexo eri", "bano deri", *ODD_TEXTS], score="old"), grammar)
     assert [r["predicted"] for r in scored.orderBy("doc_id").collect()] == [1] + [0] * (1 + len(ODD_TEXTS))
     assert toxicity.learn_grammar(labelled.limit(0)).score("vexo") < 0.5
+    for bare, targeted in [("vexo", "vexo you"), ("kill", "I will kill you")]:
+        assert grammar.score(targeted) > grammar.score(bare) > grammar.score("not " + bare)
+        assert grammar.score(bare) > grammar.score(f"{bare} wrote ano") > grammar.score("ano")
 
 
 def test_few_toxic_texts_are_enough_to_learn_a_word(spark):
