@@ -3,16 +3,15 @@
 On unit vectors a cosine threshold is a distance.  A cover tree splits a set into
 balls around some of its members, level by level with half the radius.  Two trees
 are walked together: a pair of balls whose centres are farther apart than both
-covering radii and the threshold distance holds no pair and is left out whole; the
-rest is split further and at last compared.  The top level is spread over the
+covering radii and the threshold distance holds no link and is left out whole; in a
+pair that is near enough for its radii all vectors are linked, and counted whole;
+the rest is split further, down to single vectors.  The top level is spread over the
 cluster as cells, and every pair of cells that the same bound lets through is
 compared in its own task, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,41 +27,101 @@ BLOCK_ROWS = 8192
 # Cells of the top level, and the sample of vectors that their centres come from.
 MOST_CELLS = 64
 SAMPLE_ROWS = 2000
-# Balls of so few vectors are compared directly; so are balls that half the radius splits into too many.
-LEAF_ROWS = 64
-MOST_CHILDREN = 32
-ROUNDING = 1e-9
-
-
-@dataclass
-class Ball:
-    centre: np.ndarray
-    radius: float
-    rows: np.ndarray
-    children: list[Ball]
+# Balls of so few vectors are split into single vectors at once.
+SMALL_BALL = 8
+# Balls whose distances to others are measured as one matrix.
+MATRIX_ROWS = 256
+# Distances from scalar products are exact to about this much.
+ROUNDING = 1e-7
 
 
 def _distance(x: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, ((x - centre) ** 2).sum(axis=1)))
 
 
-def cover_tree(x: np.ndarray, rows: np.ndarray, radius: float = 2.0) -> Ball:
-    """The ball of ``rows`` around its first one, with nested balls of half the radius."""
-    away = _distance(x[rows], x[rows[0]])
-    ball = Ball(x[rows[0]], float(away.max()), rows, [])
-    if len(rows) <= LEAF_ROWS or ball.radius <= ROUNDING:
-        return ball
-    while radius / 2 >= ball.radius:
-        radius /= 2
-    parts, left = [], rows
+def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Between all unit vectors of both."""
+    return np.sqrt(np.maximum(0, 2 - 2 * (x @ y.T)))
+
+
+def separated_centres(x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors farther than ``radius`` from each other, with every vector that near to one; and whose each one is."""
+    centres: list[int] = []
+    owner = np.zeros(len(x), np.int64)
+    left = np.arange(len(x))
     while len(left):
-        if len(parts) == MOST_CHILDREN:
-            return ball
-        near = _distance(x[left], x[left[0]]) <= radius / 2
-        parts.append(left[near])
-        left = left[~near]
-    ball.children = [cover_tree(x, part, radius / 2) for part in parts]
-    return ball
+        head = x[left[:MATRIX_ROWS]]
+        near = _distances(head, head) <= radius
+        chosen, covered = [], np.zeros(len(head), bool)
+        for i in range(len(head)):
+            if not covered[i]:
+                chosen.append(i)
+                covered |= near[i]
+                covered[i] = True
+        away = _distances(x[left], head[chosen])
+        away[chosen, range(len(chosen))] = -1
+        nearest = away.argmin(axis=1)
+        inside = away[np.arange(len(left)), nearest] <= radius
+        owner[left[inside]] = nearest[inside] + len(centres)
+        centres += left[chosen].tolist()
+        left = left[~inside]
+    return np.array(centres), owner
+
+
+class CoverTree:
+    """Nested balls around members: each level halves the radius, down to single vectors.
+
+    ``order`` holds the rows so that every ball has a range of it, from ``begin`` to
+    ``end``.  The children of a ball are ``n_children`` balls from ``first`` on; a
+    single vector is its own child.
+    """
+
+    def __init__(self, x: np.ndarray, rows: np.ndarray, copies: np.ndarray, reach: float):
+        self.order = rows.copy()
+        begin, end, first, n_children, radii = [0], [len(rows)], [], [], []
+        ball = 0
+        while ball < len(begin):
+            low, high = begin[ball], end[ball]
+            if high - low == 1:
+                radii.append(0.0)
+                first.append(ball)
+                n_children.append(1)
+                ball += 1
+                continue
+            own = self.order[low:high]
+            radii.append(float(_distance(x[own], x[own[0]]).max()))
+            if len(own) <= SMALL_BALL or radii[ball] <= ROUNDING:
+                sizes = np.ones(len(own), np.int64)
+            else:
+                half = reach * 2.0 ** (np.ceil(np.log2(radii[ball] / reach)) - 1)
+                centres, owner = separated_centres(x[own], half)
+                follows = np.ones(len(own), bool)
+                follows[centres] = False
+                self.order[low:high] = own[np.lexsort((follows, owner))]
+                # Rounding can leave a ball in one part, which would never end.
+                sizes = np.bincount(owner) if len(centres) > 1 else np.ones(len(own), np.int64)
+            first.append(len(begin))
+            n_children.append(len(sizes))
+            ends = low + np.cumsum(sizes)
+            begin += (ends - sizes).tolist()
+            end += ends.tolist()
+            ball += 1
+        self.begin, self.end, self.first, self.n_children = map(np.array, (begin, end, first, n_children))
+        self.radius, self.centre = np.array(radii), self.order[self.begin]
+        before = np.concatenate([[0], np.cumsum(copies[self.order])])
+        self.copies = before[self.end] - before[self.begin]
+        # Links of a ball's every vector, added where its range begins and taken off where it ends.
+        self.added = np.zeros(len(rows) + 1, np.int64)
+        self.together = np.zeros(len(begin), bool)
+
+    def children(self, balls: np.ndarray) -> np.ndarray:
+        sizes = self.n_children[balls]
+        return np.repeat(self.first[balls] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+    def add_links(self, balls: np.ndarray, n: np.ndarray) -> None:
+        np.add.at(self.added, self.begin[balls], n)
+        np.subtract.at(self.added, self.end[balls], n)
+        self.together[balls] = True
 
 
 class Comparison:
@@ -70,36 +129,57 @@ class Comparison:
 
     def __init__(self, x: np.ndarray, copies: np.ndarray, cosine: float):
         self.x, self.copies, self.cosine = x, copies, cosine
-        self.reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + ROUNDING
+        self.reach = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
         self.links = np.zeros(len(x), np.int64)
         self.labels = np.arange(len(x))
-
-    def walk(self, a: Ball, b: Ball) -> None:
-        pairs = [(a, b)]
-        while pairs:
-            a, b = pairs.pop()
-            apart = float(np.sqrt(((a.centre - b.centre) ** 2).sum()))
-            if apart > a.radius + b.radius + self.reach:
-                continue
-            if a is b and a.children:
-                pairs += [(p, q) for i, p in enumerate(a.children) for q in a.children[i:]]
-            elif a.children and (a.radius >= b.radius or not b.children):
-                pairs += [(p, b) for p in a.children]
-            elif b.children:
-                pairs += [(a, q) for q in b.children]
-            else:
-                self.compare(a.rows, b.rows, a is b)
-
-    def compare(self, a: np.ndarray, b: np.ndarray, same: bool, step: int = 512) -> None:
-        for begin in range(0, len(a), step):
-            part = a[begin : begin + step]
-            i, j = np.nonzero(self.x[part] @ self.x[b].T >= self.cosine)
-            i, j = part[i], b[j]
-            if same:
-                i, j = i[i < j], j[i < j]
-            np.add.at(self.links, i, self.copies[j])
-            np.add.at(self.links, j, self.copies[i])
-            join_labels(self.labels, i, j)
+        # Pairs of balls whose distance was measured.
+        self.measured = 0
+
+    def tree(self, rows: np.ndarray) -> CoverTree:
+        return CoverTree(self.x, rows, self.copies, max(self.reach, ROUNDING))
+
+    def walk(self, a: CoverTree, b: CoverTree) -> None:
+        """Find all links between two trees, or within one (``a is b``)."""
+        top = np.zeros(1, np.int64)
+        work = [(top, top)]
+        while work:
+            ours, others = work.pop()
+            if len(ours) > MATRIX_ROWS:
+                work.append((ours[MATRIX_ROWS:], others))
+                ours = ours[:MATRIX_ROWS]
+            i, j = self.open_pairs(a, b, ours, others)
+            rows, starts = np.unique(i, return_index=True)
+            work += [(a.children(ours[[row]]), b.children(others[own])) for row, own in zip(rows, np.split(j, starts[1:]))]
+        for tree in {id(t): t for t in (a, b)}.values():
+            self.links[tree.order] += np.cumsum(tree.added[:-1])
+            for ball in np.flatnonzero(tree.together & (tree.end - tree.begin > 1)):
+                own = tree.order[tree.begin[ball] : tree.end[ball]]
+                join_labels(self.labels, own, np.full(len(own), own[0]))
+        if a is b:
+            self.links[a.order] -= self.copies[a.order]
+
+    def open_pairs(self, a: CoverTree, b: CoverTree, ours: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the pairs that must be split further.
+
+        Pairs too far apart for any link are left out; pairs so near that all their
+        vectors are linked, and linked single vectors, are counted here.
+        """
+        self.measured += len(ours) * len(others)
+        products = self.x[a.centre[ours]] @ self.x[b.centre[others]].T
+        farthest = np.minimum(2, a.radius[ours] + b.radius[others].max() + self.reach + ROUNDING)
+        i, j = np.nonzero(products >= 1 - farthest[:, None] ** 2 / 2 - ROUNDING**2)
+        cosines = products[i, j]
+        radii = a.radius[ours[i]] + b.radius[others[j]]
+        apart = np.sqrt(np.maximum(0, 2 - 2 * cosines))
+        single = (a.end - a.begin)[ours[i]] + (b.end - b.begin)[others[j]] == 2
+        linked = np.where(single, cosines >= self.cosine, apart + radii <= self.reach - ROUNDING)
+        p, q = ours[i[linked]], others[j[linked]]
+        a.add_links(p, b.copies[q])
+        if a is not b:
+            b.add_links(q, a.copies[p])
+        join_labels(self.labels, a.centre[p], b.centre[q])
+        is_open = ~single & ~linked & (apart <= radii + self.reach + ROUNDING)
+        return i[is_open], j[is_open]
 
 
 def _vectors(column: pa.ChunkedArray) -> np.ndarray:
@@ -111,7 +191,7 @@ def compare_blocks(table: pa.Table, cosine: float) -> pa.Table:
     """Links among one block's vectors, or between two blocks (column ``second``)."""
     second = table["second"].to_numpy().astype(bool)
     ids, found = table["id"].to_numpy(), Comparison(_vectors(table["unit"]), table["copies"].to_numpy(), cosine)
-    sides = [cover_tree(found.x, rows) for rows in (np.flatnonzero(~second), np.flatnonzero(second)) if len(rows)]
+    sides = [found.tree(rows) for rows in (np.flatnonzero(~second), np.flatnonzero(second)) if len(rows)]
     if table["alone"][0].as_py():
         found.walk(sides[0], sides[0])
     elif len(sides) == 2:

@@ -24,8 +24,13 @@ SKETCH_LOG2 = 8
 NEAR = 3 * 1.04 / 2 ** (SKETCH_LOG2 / 2)
 
 
+def _bare(line: Column) -> Column:
+    """The line without spaces, tabs, carriage returns or feeds around it."""
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
+
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_bare(line))
 
 
 def _lines(text: Column) -> Column:
@@ -75,7 +80,7 @@ def remove_boilerplate(
     Rows with a null id are left as they are, repeated rows are treated alike.
     """
     own = docs.select(F.col(doc_id).alias("doc"), F.col(site).alias("site"), F.explode(_lines(F.col(text))).alias("line"))
-    n_words = F.size(F.split(F.trim("line"), r"\s+"))
+    n_words = F.size(F.split(_bare(F.col("line")), r"\s+"))
     needed = F.when(n_words < min_words, short_line_sites).otherwise(min_sites).alias("needed")
     site_hash = F.when(F.col("site").isNotNull(), F.xxhash64("site")).alias("site")
     hashed = own.where(F.col("line").rlike(r"\S")).select("doc", site_hash, _line_hash(F.col("line")).alias("line"), needed)

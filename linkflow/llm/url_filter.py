@@ -45,6 +45,7 @@ class RuleIndex:
         self.path_lengths = sorted(data[at[2] : at[3]].view("<i8").tolist(), reverse=True)
         self.blocks = data[at[3] : at[4]]
         self.strings = data[at[4] :]
+        self.longest = int(np.diff(self.offsets).max(initial=0))
 
     @staticmethod
     def pack(rules: Iterable[tuple[str, str, str]]) -> bytes:
@@ -65,6 +66,8 @@ class RuleIndex:
 
     def _candidates(self, host: str, path: str) -> Iterable[bytes]:
         """Every rule string that would fit the URL, for the path lengths that rules have."""
+        if len(host) > self.longest:  # only whole labels at the end that a rule is long enough for
+            host = host[-self.longest - 1 :].partition(".")[2]
         while host:
             for length in self.path_lengths:
                 if length <= len(path):

@@ -91,6 +91,24 @@ def test_embedding_links_equal_all_pairs(spark):
     assert cover_tree.near_embeddings(df.limit(0)).count() == 0
 
 
+def test_cover_tree_leaves_out_far_balls():
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.normal(size=(100, 32)), 20, axis=0) + rng.normal(scale=0.15, size=(2000, 32))
+    x = np.vstack([x, x[0] + rng.normal(scale=1e-9, size=(50, 32))])  # balls without a radius to speak of
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x @ x.T >= 0.9
+    np.fill_diagonal(near, False)
+    within = cover_tree.Comparison(x, np.ones(len(x), int), 0.9)
+    tree = within.tree(np.arange(len(x)))
+    within.walk(tree, tree)
+    assert within.links.tolist() == near.sum(axis=1).tolist()
+    assert within.measured < 0.05 * len(x) ** 2
+    between = cover_tree.Comparison(x, np.full(len(x), 3), 0.9)
+    between.walk(between.tree(np.arange(0, len(x), 2)), between.tree(np.arange(1, len(x), 2)))
+    assert between.links[::2].tolist() == (3 * near[::2, 1::2].sum(axis=1)).tolist()
+    assert between.links[1::2].tolist() == (3 * near[1::2, ::2].sum(axis=1)).tolist()
+
+
 def test_blocks_and_cells_lose_no_link(spark):
     rng = np.random.default_rng(5)
     x = np.repeat(rng.normal(size=(12, 6)), 20, axis=0) + rng.normal(scale=0.1, size=(240, 6))
@@ -105,7 +123,7 @@ def test_blocks_and_cells_lose_no_link(spark):
 def test_boilerplate_lines_go_but_for_one_copy(spark):
     line, other = "this line stands on many sites", "this line stands on two sites"
     rows = [
-        (1, f"{line}\nfirst", "a"), (2, f"own words\n {line}", "b"), (3, line, "c"), (4, f"{other}\nshort one", "a"),
+        (1, f"{line}\nfirst", "a"), (2, f"own words\n {line}", "b"), (3, f"{line}\t\r", "c"), (4, f"{other}\nshort one", "a"),
         (5, f"{other}\nshort one", "b"), (6, "short one", "c"), (7, None, "d"), (8, "", None), (3, line, "c"), (None, line, "e"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

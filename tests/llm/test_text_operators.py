@@ -31,6 +31,7 @@ def test_longest_url_rule_decides(spark):
         "https://ba.com/x/": ("ba.com", "/x/", "com/", "allow"),
         "https://b.net/yes": ("b.net", "/yes", "net/y", "block"),
         "http://a.com?x": ("a.com", "", None, "allow"),
+        f"http://{'b.' * 5000}a.com/x/": ("b." * 5000 + "a.com", "/x/", "a.com/x/", "block"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
