@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from linkflow.plans import building_blocks, queues, recordings, stats_store, topic, trips
+from linkflow.plans import building_blocks, queues, recordings, simulator_inputs, stats_store, topic, trips
 from linkflow.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck
 from tests.tables import first_ticks
@@ -62,6 +62,8 @@ JOBS = {
     "trip_delay_vs_free_flow": trips.trip_delay_vs_free_flow,
     "vehicle_stops": trips.vehicle_stops,
     "link_queue_spillback": queues.link_queue_spillback,
+    "reconstruct_demand": simulator_inputs.reconstruct_demand,
+    "calibrate_link_parameters": simulator_inputs.calibrate_link_parameters,
     "link_travel_time_reliability": trips.link_travel_time_reliability,
 }
 
