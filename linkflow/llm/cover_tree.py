@@ -29,8 +29,9 @@ MOST_CELLS = 64
 SAMPLE_ROWS = 2000
 # Balls of so few vectors are split into single vectors at once.
 SMALL_BALL = 8
-# Balls whose distances to others are measured as one matrix.
+# Size of the matrices of distances between balls.
 MATRIX_ROWS = 256
+MATRIX_COLUMNS = 1024
 # Distances from scalar products are exact to about this much.
 ROUNDING = 1e-7
 
@@ -39,29 +40,25 @@ def _distance(x: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, ((x - centre) ** 2).sum(axis=1)))
 
 
-def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Between all unit vectors of both."""
-    return np.sqrt(np.maximum(0, 2 - 2 * (x @ y.T)))
-
-
 def separated_centres(x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Vectors farther than ``radius`` from each other, with every vector that near to one; and whose each one is."""
+    least = 1 - radius**2 / 2  # scalar product of unit vectors at this distance
     centres: list[int] = []
     owner = np.zeros(len(x), np.int64)
     left = np.arange(len(x))
     while len(left):
         head = x[left[:MATRIX_ROWS]]
-        near = _distances(head, head) <= radius
+        near = head @ head.T >= least
         chosen, covered = [], np.zeros(len(head), bool)
         for i in range(len(head)):
             if not covered[i]:
                 chosen.append(i)
                 covered |= near[i]
                 covered[i] = True
-        away = _distances(x[left], head[chosen])
-        away[chosen, range(len(chosen))] = -1
-        nearest = away.argmin(axis=1)
-        inside = away[np.arange(len(left)), nearest] <= radius
+        products = x[left] @ head[chosen].T
+        products[chosen, range(len(chosen))] = 2
+        nearest = products.argmax(axis=1)
+        inside = products[np.arange(len(left)), nearest] >= least
         owner[left[inside]] = nearest[inside] + len(centres)
         centres += left[chosen].tolist()
         left = left[~inside]
@@ -147,6 +144,11 @@ class Comparison:
             if len(ours) > MATRIX_ROWS:
                 work.append((ours[MATRIX_ROWS:], others))
                 ours = ours[:MATRIX_ROWS]
+            if len(others) > MATRIX_COLUMNS:
+                # Balls of like radius together: the largest of a matrix sets its first, rough bound.
+                others = others[np.argsort(b.radius[others], kind="stable")]
+                work.append((ours, others[MATRIX_COLUMNS:]))
+                others = others[:MATRIX_COLUMNS]
             i, j = self.open_pairs(a, b, ours, others)
             rows, starts = np.unique(i, return_index=True)
             work += [(a.children(ours[[row]]), b.children(others[own])) for row, own in zip(rows, np.split(j, starts[1:]))]
