@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from linkflow.operators.link_stats import link_stats
 from linkflow.operators.messages import decode_messages
+from linkflow.operators.trajectories import publishable
 from linkflow.plans import recordings
 from linkflow.plans import topic as topic_jobs
-from linkflow.sources.tables import position_messages, table_path
+from linkflow.sources.tables import position_messages, sim_runs, table_path, trajectories
 from linkflow.sources.topic import read_topic_stream
 from linkflow.streaming import jobs
 from linkflow.streaming.ingest import IngestPaths, ingest_writer, merged_stats, read_raw, read_stats, start_ingest
-from linkflow.streaming.replay import publish_live_replay, replay_run
+from linkflow.streaming.replay import build_replay_store, publish_live_replay, replay_run
 from linkflow.streaming.sinks import StreamTable, batch_writer, run_to_end
 from tests.compare import assert_same_rows
 from tests.tables import UTC, road, run, write_tables
@@ -142,6 +143,26 @@ def test_every_tick_is_sent_on_its_own(spark, scratch):
     assert sorted(bytes(r["value"]).decode() for r in topic) == sorted(r["value"] for r in sent)
 
 
+def test_several_tasks_create_the_files_of_a_replay(spark, scratch):
+    start = dt.datetime(2024, 6, 30, tzinfo=UTC)
+    rows = [(1, "0", 5, "E1", "W1", t, "E1I4", 10.0 * t, 100.0, 50.0) for t in range(0, 200, 5)]
+    folder = write_tables(spark, f"{scratch}/tables", trajectories=rows, sim_runs=[run(1, start, 200, 5)], road_links=[road("E1I4")])
+    published = publishable(trajectories(spark, folder), sim_runs(spark, folder))
+    build_replay_store(published, f"{scratch}/store", ["run_id", "t"])
+    files = [f for _, _, found in os.walk(f"{scratch}/store") for f in found if f.startswith("part-")]
+    assert len(files) == 40
+    assert len({f.split("-")[1] for f in files}) > 1
+
+
+def test_replay_releases_the_stored_files_of_a_tick(spark, scratch):
+    start = dt.datetime(2024, 6, 30, tzinfo=UTC)
+    rows = [(1, "0", 5, "E1", "W1", t, "E1I4", 10.0 * t, 100.0, 50.0) for t in (0, 5, 15)]
+    folder = write_tables(spark, f"{scratch}/tables", trajectories=rows, sim_runs=[run(1, start, 20, 5)], road_links=[road("E1I4")])
+    out = replay_run(spark, folder, 1, root=f"{scratch}/replay", pace_s=0.0)
+    assert sorted((r["batch_index"], r["t"], r["speed"]) for r in out.collect()) == [(0, 0, 50.0), (1, 5, 50.0), (3, 15, 50.0)]
+    assert not [f for f in os.listdir(f"{scratch}/replay/store") if f.startswith("tick=")]
+
+
 def test_alert_is_withdrawn_when_later_rows_raise_the_speed(spark, scratch):
     # Made-up messages: three slow platoons on E1I4 at one instant, then two fast ones later.
     def record(offset, speed):
