@@ -30,6 +30,8 @@ from linkflow.streaming.replay import replay_run
 
 TOPIC = "vehicle_positions"
 TRAJECTORY_COLUMNS = [f.name for f in TRAJECTORY.fields]
+# Up to this many shuffle partitions Spark writes rows straight to files, without gathering them in memory first.
+DIRECT_TASKS = 200
 
 
 def _traj(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,8 +90,12 @@ def end_to_end_link_extremes(
 
 
 def dedupe_trajectories(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One copy of each exactly repeated row (null equals null, NaN equals NaN)."""
-    return _traj(spark, sf_dir).dropDuplicates()
+    """One copy of each exactly repeated row (null equals null, NaN equals NaN).
+
+    Rows are dealt by vehicle and tick first, so copies meet in small tasks.  Few rows are
+    copies: comparing them where they are read would hold whole file splits in memory.
+    """
+    return _traj(spark, sf_dir).repartition(DIRECT_TASKS, "run_id", "name", "t").dropDuplicates()
 
 
 def trajectory_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from linkflow.operators.network import all_pairs
 from linkflow.operators.quantiles import lower_quantiles
-from linkflow.plans import trips
+from linkflow.plans import recordings, trips
 from linkflow.plans.topic import offset_gaps
 from tests.tables import UTC, road, run, write_tables
 
@@ -140,3 +140,12 @@ def test_route_choice_and_scenarios_match_trip_level_results(spark):
         d = delays[delays["scenario"] == name]
         assert scen.loc[name, "mean_delay_s"] == pytest.approx(d["delay_s"].mean())
         assert scen.loc[name, "delay_ratio"] == pytest.approx(d["travel_s"].sum() / d["free_flow_s"].sum())
+
+
+def test_repeated_rows_are_not_gathered_where_they_are_read(spark, scratch):
+    rows = [(1, "0", 5, "E1", "W1", 0, "E1I4", x, 100.0, 50.0) for x in (0.0, -0.0, float("nan"), float("nan"), None, None, 1.0)]
+    folder = write_tables(spark, f"{scratch}/tables", trajectories=rows)
+    distinct = recordings.dedupe_trajectories(spark, folder)
+    assert distinct.count() == 4
+    reading = distinct._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "FileScan" in reading and "Aggregate" not in reading
