@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from linkflow.plans import recordings
 from linkflow.plans import topic as topic_jobs
 from linkflow.sources.tables import position_messages, sim_runs, table_path, trajectories
 from linkflow.sources.topic import read_topic_stream
-from linkflow.streaming import jobs
+from linkflow.streaming import jobs, replay
 from linkflow.streaming.ingest import IngestPaths, ingest_writer, merged_stats, read_raw, read_stats, start_ingest
 from linkflow.streaming.replay import build_replay_store, publish_live_replay, replay_run
 from linkflow.streaming.sinks import StreamTable, batch_writer, run_to_end
@@ -163,6 +164,31 @@ def test_replay_releases_the_stored_files_of_a_tick(spark, scratch):
     assert not [f for f in os.listdir(f"{scratch}/replay/store") if f.startswith("tick=")]
 
 
+def test_ticks_are_written_side_by_side_and_released_in_order(spark, scratch, monkeypatch):
+    second, released = threading.Event(), []
+    write, release = replay._write_tick, replay._release_tick
+
+    def slow_first(rows, target, tick):
+        if tick == 0:
+            assert second.wait(60)
+        write(rows, target, tick)
+        if tick == 1:
+            second.set()
+
+    def noted(spark, folder, target, tick):
+        release(spark, folder, target, tick)
+        released.append(tick)
+
+    monkeypatch.setattr(replay, "_write_tick", slow_first)
+    monkeypatch.setattr(replay, "_release_tick", noted)
+    sender = replay.TickSender(spark, f"{scratch}/sending", f"{scratch}/topic", in_flight=2)
+    for tick in range(4):
+        sender.send(lambda size=tick + 1: spark.range(size), tick)
+    sender.flush()
+    assert released == [0, 1, 2, 3]
+    assert spark.read.parquet(f"{scratch}/topic").count() == 10
+
+
 def test_alert_is_withdrawn_when_later_rows_raise_the_speed(spark, scratch):
     # Made-up messages: three slow platoons on E1I4 at one instant, then two fast ones later.
     def record(offset, speed):
