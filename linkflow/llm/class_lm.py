@@ -7,9 +7,10 @@ The commonest words are exchanged one by one to get classes to start from; then
 sweeps over the whole vocabulary move every word, until the likelihood settles.
 
 Each word's neighbours are counted once and stored beside it, so a sweep only reads.
-Neighbours are counted where they are among the commonest words, whose classes every
-task holds; all words, however rare, are placed by them.  Only words that no text had
-take a class from their ending.
+The first sweeps go by neighbours among the commonest words, whose classes every task
+holds.  A last sweep places every word by all of its neighbours: rarer words send each
+other their classes.  How often classes follow each other is counted over all word
+pairs.  Only words that no text had take a class from their ending.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,7 @@ from linkflow.sources.tables import read_table
 
 # Words that every task holds in memory; the counts and classes of all others are joined.
 FREQUENT_WORDS = 200_000
-# Of these, the ones that count as neighbours, the ones that the first classes are made of, and the number of classes.
+# Of these, the ones whose classes every task holds in a sweep, the ones that the first classes are made of, and the number of classes.
 NEIGHBOURS = 16_383
 CORE_WORDS = 512
 CLASSES = 32
@@ -97,7 +99,7 @@ def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> dict[bytes,
     return {bytes(r["word"]): r["n"] for r in sorted(rows, key=lambda r: (-r["n"], r["word"]))}
 
 
-NEIGHBOUR_SCHEMA = "word binary, at int, n long, cells binary, times binary"
+NEIGHBOUR_SCHEMA = "word binary, at long, n long, cells binary, times binary, others binary"
 
 
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -106,20 +108,30 @@ def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
 
+def _unpack(batch: pa.RecordBatch, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, number)`` of all numbers packed into a column."""
+    column = batch.column(name)
+    _, ends, values = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, int)
+    values = np.frombuffer(values or b"", np.uint8)[ends[0] : ends[-1]].view(kind)
+    return np.repeat(np.arange(len(batch)), np.diff(ends) // values.itemsize), values.astype(np.int64)
+
+
 def _neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, cell, times)`` of all neighbours of a batch of words."""
-    unpacked = []
-    for name, kind in (("cells", np.int16), ("times", np.int64)):
-        column = batch.column(name)
-        _, ends, values = column.buffers()
-        ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, int)
-        values = np.frombuffer(values or b"", np.uint8)[ends[0] : ends[-1]].view(kind)
-        unpacked.append(values.astype(np.int64))
-    return np.repeat(np.arange(len(batch)), np.diff(ends) // 8), *unpacked
-
-
-def _by_word(words: pa.Array, at: np.ndarray, n: np.ndarray, row: np.ndarray, cell: np.ndarray, times: np.ndarray | None) -> pa.RecordBatch:
-    """A row for each word with its neighbours in order, equal ones added up; ``row`` is the word of each neighbour."""
+    """``(row, cell, times)`` of all common neighbours of a batch of words."""
+    row, times = _unpack(batch, "times", np.int64)
+    return row, _unpack(batch, "cells", np.int16)[1], times
+
+
+def _numbers(words: list[bytes], common: dict[bytes, int]) -> np.ndarray:
+    """The number of each word: its own if it is common, else a negative one from a hash of 61 bits."""
+    hashed = -1 - (pd.util.hash_array(np.array(words, object), categorize=False) >> 3).astype(np.int64)
+    at = np.array([common.get(word, -1) for word in words], np.int64)
+    return np.where(at < 0, hashed, at)
+
+
+def _by_word(words: pa.Array, at: np.ndarray, n: np.ndarray, row: np.ndarray, cell: np.ndarray, times: np.ndarray | None, others: pa.Array) -> pa.RecordBatch:
+    """A row for each word with its common neighbours in order, equal ones added up; ``row`` is the word of each."""
     if times is None:
         codes, times = np.unique(row << 16 | cell, return_counts=True)
     else:
@@ -127,7 +139,8 @@ def _by_word(words: pa.Array, at: np.ndarray, n: np.ndarray, row: np.ndarray, ce
         times = np.bincount(place, times, len(codes))
     offsets = np.searchsorted(codes >> 16, np.arange(len(words) + 1))
     cells, times = _pack((codes & 0xFFFF).astype(np.int16), offsets), _pack(times.astype(np.int64), offsets)
-    return pa.RecordBatch.from_arrays([words, pa.array(at, pa.int32()), pa.array(n, pa.int64()), cells, times], names=["word", "at", "n", "cells", "times"])
+    columns = {"word": words, "at": pa.array(at, pa.int64()), "n": pa.array(n, pa.int64()), "cells": cells, "times": times, "others": others}
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def _merged_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,22 +151,27 @@ def _merged_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words, at, n = (pa.concat_arrays([p.column(c) for p in parts]) for c in ("word", "at", "n"))
         row, cell, times = (np.concatenate(x) for x in zip(*map(_neighbours, parts)))
         row[len(row) - len(_neighbours(batch)[0]) :] += len(held)
+        beside, others = (np.concatenate(x) for x in zip(*(_unpack(p, "others", np.int64) for p in parts)))
+        beside[len(beside) - len(_unpack(batch, "others", np.int64)[0]) :] += len(held)
         new = np.ones(len(words), dtype=bool)
         new[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
         word, first = np.cumsum(new) - 1, np.flatnonzero(new)
         total = np.bincount(word, n.to_numpy()).astype(np.int64)
-        merged = _by_word(words.take(pa.array(first)), at.to_numpy()[first], total, word[row], cell, times)
+        others = _pack(others, np.searchsorted(word[beside], np.arange(len(first) + 1)))
+        merged = _by_word(words.take(pa.array(first)), at.to_numpy()[first], total, word[row], cell, times, others)
         held = [merged.slice(len(merged) - 1)]
         yield merged.slice(0, len(merged) - 1)
     yield from held
 
 
 def count_neighbours(texts: DataFrame, common: list[bytes], at_once: int = 8_000_000) -> DataFrame:
-    """``(word, at, n, cells, times)``: how often each common word stands beside every word.
+    """``(word, at, n, cells, times, others)``: all neighbours of every word.
 
-    Common words are numbered from 1, the end around every text is 0; ``at`` is the
-    word's own number or -1.  A cell is twice the number of a common word that follows,
-    and one more for one that goes before.
+    Common words are numbered from 1, the end around every text is 0, all other words
+    have negative numbers; ``at`` is the word's own.  A cell is twice the number of a
+    common word that follows, and one more for one that goes before.  ``others`` are the
+    same for pairs of two words that are not common, one for each time.  Pairs of a
+    common word and another one stand with the other one.
     """
     numbers = {END: 0} | {word: i for i, word in enumerate(common, 1)}
 
@@ -162,12 +180,17 @@ def count_neighbours(texts: DataFrame, common: list[bytes], at_once: int = 8_000
         units = [0]
 
         def flush() -> pa.RecordBatch:
-            x, at = np.array(units), np.array([numbers.get(word, -1) for word in index])
+            x, at = np.array(units), _numbers(list(index), numbers)
             a, b = x[:-1], x[1:]
             followed, led = at[b] >= 0, at[a] >= 0
             row = np.concatenate([a[followed], b[led]])
             cell = np.concatenate([2 * at[b[followed]], 2 * at[a[led]] + 1])
-            counted = _by_word(pa.array(list(index), pa.binary()), at, np.bincount(b, minlength=len(index)), row, cell, None)
+            rest = ~led & ~followed
+            beside = np.concatenate([a[rest], b[rest]])
+            order = np.argsort(beside, kind="stable")
+            others = np.concatenate([2 * at[b[rest]], 2 * at[a[rest]] + 1])[order]
+            others = _pack(others, np.searchsorted(beside[order], np.arange(len(index) + 1)))
+            counted = _by_word(pa.array(list(index), pa.binary()), at, np.bincount(b, minlength=len(index)), row, cell, None, others)
             index.clear()
             index[END] = 0
             units[:] = [0]
@@ -239,7 +262,7 @@ def first_classes(near: DataFrame, core: int, common: int) -> tuple[np.ndarray,
             yield pa.RecordBatch.from_pydict({"a": batch.column("at").to_numpy()[row[few]], "b": cell[few] // 2, "n": times[few]})
 
     follows = np.zeros((core + 1, core + 1))
-    for a, b, n in near.where(F.col("at").between(0, core)).mapInArrow(among_core, "a int, b long, n long").collect():
+    for a, b, n in near.where(F.col("at").between(0, core)).mapInArrow(among_core, "a long, b long, n long").collect():
         follows[a, b] = n
     of = np.full(common + 1, -1)
     of[0], of[1 : core + 1] = CLASSES, exchange(follows[1:, 1:])
@@ -250,12 +273,17 @@ def first_classes(near: DataFrame, core: int, common: int) -> tuple[np.ndarray,
 def _placed(batch: pa.RecordBatch, of: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
     """``(best, now, after, before)`` for every word: its best class, the one it has, and how often each class stands beside it.
 
-    Rarer words always have their best class.
+    Rarer words always have their best class.  What they heard from each other counts too.
     """
-    size, at = len(batch), batch.column("at").to_numpy()
+    size, at = len(batch), np.maximum(batch.column("at").to_numpy(), -1)
     row, cell, times = _neighbours(batch)
     # Neighbours without a class fall into a last column, which is left out.
     place = ((cell & 1) * size + row) * (WIDTH + 1) + of[cell >> 1] % (WIDTH + 1)
+    if "heard" in batch.schema.names:
+        heard = batch.column("heard")
+        side, c, n = (part.to_numpy() for part in heard.flatten().flatten())
+        place = np.concatenate([place, (side * size + pc.list_parent_indices(heard).to_numpy()) * (WIDTH + 1) + c])
+        times = np.concatenate([times, n])
     after, before = np.bincount(place, times, 2 * size * (WIDTH + 1)).reshape(2, size, WIDTH + 1)[:, :, :WIDTH]
     has = (at >= 0) & (of[at] >= 0)
     own = np.zeros((size, WIDTH))
@@ -267,7 +295,7 @@ def _placed(batch: pa.RecordBatch, of: np.ndarray, pairs: np.ndarray) -> tuple[n
 def sweep(near: DataFrame, of: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best classes of the common words, and how often the present classes follow each other.
 
-    Word pairs count if one of the two words is common.
+    Word pairs count if one of the two words is common; ``settle`` adds the rest.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,12 +320,12 @@ def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, pairs:
     """The class under which each word's neighbours are most likely, by the counts of all other words."""
     size = pairs.sum(axis=1)
     n = after.sum(axis=1) + before.sum(axis=1)
-    fit = before @ np.log(pairs + ADDED_CLASS) + after @ np.log(pairs.T + ADDED_CLASS) - n[:, None] * np.log(size + 1)
+    fit = before @ np.log(pairs + ADDED_CLASS) + after @ np.log(pairs.T + ADDED_CLASS) - n[:, None] * np.log(size + ADDED_CLASS * WIDTH)
     rows, old = np.nonzero(own)
     without = lambda counts, taken: np.log(np.maximum(counts - taken, 0) + ADDED_CLASS)
     a, b = after[rows], before[rows]
     fit[rows, old] = (b * without(pairs.T[old], b) + a * without(pairs[old], a)).sum(axis=1)
-    fit[rows, old] -= n[rows] * np.log(np.maximum(size[old] - a.sum(axis=1), 0) + 1)
+    fit[rows, old] -= n[rows] * np.log(np.maximum(size[old] - a.sum(axis=1), 0) + ADDED_CLASS * WIDTH)
     # Few neighbours say little: the more common a class, the likelier it is in advance.
     best = (fit + np.log(size + 1))[:, :CLASSES].argmax(axis=1)
     best[rows[old == CLASSES]] = CLASSES  # the end of a text stays
@@ -309,7 +337,7 @@ def _likelihood(pairs: np.ndarray) -> float:
 
 
 def cluster(near: DataFrame, core: int, common: int) -> tuple[DataFrame, np.ndarray]:
-    """``(word, n, class)`` of every word, and how often each class follows each other one.
+    """``(word, n, class)`` of every word, and how often each class goes before each other one.
 
     Half of the words move at once, which may lower the likelihood; the best classes are returned.
     """
@@ -324,16 +352,87 @@ def cluster(near: DataFrame, core: int, common: int) -> tuple[DataFrame, np.ndar
             break
         # Words that would change places together take turns.
         of = np.where(np.arange(len(of)) % 2 == turn % 2, moved, of)
-    _, of, pairs = best
-    _, table = sweep(near, of, pairs)
+    return settle(near, *best[1:])
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def tell_classes(near: DataFrame, of: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """``(at, led, class, n, own)``: how often words of each class follow a word or, where it is ``led``, go before it.
+
+    Common words hear from all their neighbours, other words from those that are not
+    common.  ``own`` marks the class that such a word has itself.
+    """
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.zeros(2 * len(of) * WIDTH, np.int64)
         for batch in batches:
-            found = _placed(batch, of, pairs)[1].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(found)], names=["word", "n", "class"])
+            now = _placed(batch, of, pairs)[1]
+            row, cell, times = _neighbours(batch)
+            # A word goes before the one that follows it.
+            np.add.at(common, (cell ^ 1) * WIDTH + now[row], times)
+            row, cell = _unpack(batch, "others", np.int64)
+            yield rows(cell ^ 1, now[row], np.ones(len(row), np.int64))
+            row = np.unique(row)
+            yield rows(2 * batch.column("at").to_numpy()[row], now[row], np.zeros(len(row), np.int64), own=True)
+        told = np.flatnonzero(common)
+        yield rows(told // WIDTH, told % WIDTH, common[told])
+
+    def rows(cell: np.ndarray, c: np.ndarray, n: np.ndarray, own: bool = False) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"at": cell >> 1, "led": cell & 1, "class": c, "n": n, "own": np.full(len(n), own)})
 
-    words = near.mapInArrow(choose, "word binary, n long, class int").where(F.col("class") != CLASSES)
-    return store_step(words, "word-classes")[0], table
+    told = near.mapInArrow(tell, "at long, led long, class long, n long, own boolean").groupBy("at", "led", "class")
+    return told.agg(F.sum("n").alias("n"), F.max("own").alias("own"))
+
+
+def class_pairs(before: DataFrame, classes: DataFrame) -> np.ndarray:
+    """How often each class goes before each other one, from ``(at, class, n)`` before words and the words' own ``(at, class)``."""
+    pairs = before.join(classes.select("at", F.col("class").alias("next")), "at").groupBy("class", "next").agg(F.sum("n"))
+    table = np.zeros((WIDTH, WIDTH))
+    for c, after, n in pairs.collect():
+        table[c, after] = n
+    return table
+
+
+def settle(near: DataFrame, of: np.ndarray, pairs: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Places every word by all of its neighbours, first the common words, then the others.
+
+    Returns ``(word, n, class)`` and how often each class goes before each other one, over all word pairs.
+    """
+    told, told_path = store_step(tell_classes(near, of, pairs), "neighbour-classes")
+    common, others = told.where(F.col("at") >= 0).toArrow(), told.where(F.col("at") < 0)
+    pairs = pairs + class_pairs(others.where("led = 1 and n > 0").select("at", "class", "n"), others.where("own"))
+    beside = np.zeros((2, len(of), WIDTH))
+    beside[tuple(common[name].to_numpy() for name in ("led", "at", "class"))] = common["n"].to_numpy()
+    of = best_classes(*beside, np.eye(WIDTH)[of], pairs)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of words, and of how often a class goes before a word that is not common or, by its number, before a class."""
+        table = np.zeros(WIDTH * WIDTH)
+
+        def rows(at: np.ndarray, n: np.ndarray, c: np.ndarray, word: pa.Array | None = None) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"word": pa.nulls(len(n), pa.binary()) if word is None else word, "at": at, "n": n, "class": c})
+
+        for batch in batches:
+            now, at = _placed(batch, of, pairs)[1], batch.column("at").to_numpy()
+            yield rows(at, batch.column("n").to_numpy(), now, batch.column("word"))
+            row, cell, times = _neighbours(batch)
+            own, other, led = now[row], of[cell >> 1], cell % 2 == 1
+            once = ~led | (at[row] < 0)  # two common words have each other as neighbours
+            table += np.bincount(np.where(led, other * WIDTH + own, own * WIDTH + other)[once], times[once], len(table))
+            row, cell = _unpack(batch, "others", np.int64)
+            follows = cell % 2 == 0
+            yield rows(cell[follows] >> 1, np.ones(follows.sum(), np.int64), now[row[follows]])
+        yield rows(np.arange(len(table)) % WIDTH, table.astype(np.int64), np.arange(len(table)) // WIDTH)
+
+    heard = others.groupBy("at").agg(F.collect_list(F.struct("led", "class", "n")).alias("heard"))
+    placed = near.join(heard, "at", "left").mapInArrow(choose, "word binary, at long, n long, class long")
+    placed, _ = store_step(placed, "word-classes")
+    drop_step(told, told_path)
+
+    words, before = placed.where(F.col("word").isNotNull()), placed.where(F.col("word").isNull())
+    table = class_pairs(before.where(F.col("at") < 0).groupBy("at", "class").agg(F.sum("n").alias("n")), words)
+    for after, c, n in before.where(F.col("at") >= 0).groupBy("at", "class").agg(F.sum("n")).collect():
+        table[c, after] += n
+    return words.where(F.col("class") != CLASSES).select("word", "n", F.col("class").cast("int")), table
 
 
 @dataclass(frozen=True)

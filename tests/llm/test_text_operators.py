@@ -200,6 +200,26 @@ def test_rare_words_have_classes_of_their_own(spark, monkeypatch):
     assert scores[0]["base_score"] == pytest.approx(scores[1]["base_score"]) and scores[0]["score"] > scores[1]["score"] + 2
 
 
+def test_pairs_of_rare_words_count(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "NEIGHBOURS", 10)
+    rng = random.Random(4)
+    n, v, p, q, x, y = ([f"{kind}{i}" for i in range(12)] for kind in "nvpqxy")  # made-up words
+    some = lambda kind: rng.choice(kind[:2] if rng.random() < 0.5 else kind[2:])
+    texts = [f"the {some(n)} {some(p)} " * 3 for _ in range(300)] + [f"will {some(v)} {some(q)} " * 3 for _ in range(300)]
+    # Rare words that only other rare words tell apart: the end of a text follows them all.
+    texts += [f"the {rng.choice(n[2:])} {w}" for w in x * 5] + [f"will {rng.choice(v[2:])} {w}" for w in y * 5]
+    model, words = class_lm.learn(docs_of(spark, texts).select("text").repartition(5))
+    of = {bytes(r["word"]).decode(): r["class"] for r in words.collect()} | {" ": class_lm.CLASSES}
+    assert not {of[w] for w in x} & {of[w] for w in y}
+    pairs = np.zeros((class_lm.WIDTH, class_lm.WIDTH))
+    for text in texts:
+        units = [" ", *text.split(), " "]
+        for a, b in zip(units, units[1:]):
+            pairs[of[a], of[b]] += 1
+    pairs += class_lm.ADDED_CLASS
+    assert 10**model.follow == pytest.approx(pairs / pairs.sum(axis=1, keepdims=True))
+
+
 def test_exchange_finds_alternating_classes():
     kind = np.array([0, 1, 0, 0, 1, 1, 1, 1])  # two kinds of words that take turns
     of = class_lm.exchange(5.0 * (kind[:, None] != kind), classes=2)
